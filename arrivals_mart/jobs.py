@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from arrivals_mart import schemas
 from arrivals_mart.operators import dimensions, facts, revisions
 from arrivals_mart.operators.quality import DIMENSION_FAILURE, FACT_FAILURE, TableCheck, check_tables
-from arrivals_mart.plans import demographics, mix, monthly, peaks, records, stays, temperature, warehouse
+from arrivals_mart.plans import demographics, fact_sql, mix, monthly, peaks, records, stays, temperature, warehouse
 from arrivals_mart.sources import json_lines, parquet_tables, tables
 from arrivals_mart.workspace import job_folder
 
@@ -110,6 +110,19 @@ def _written_warehouse(spark: SparkSession, root: str) -> warehouse.WarehousePat
     return paths
 
 
+def _report_sql(*tables_and_ctes: tuple[str, str]) -> str:
+    parts = [
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, count(*) > 0 AS passed FROM {cte}"
+        for name, cte in tables_and_ctes
+    ]
+    return fact_sql.with_warehouse("\nUNION ALL\n".join(parts))
+
+
+CHECK_DIMENSION_TABLES_SQL = _report_sql(("temperature_us_states", "t"), ("us_states", "s"))
+CHECK_FACT_TABLE_SQL = _report_sql(("immigration_data", "f"))
+BUILD_STAR_SCHEMA_SQL = _report_sql(("temperature_us_states", "t"), ("us_states", "s"), ("immigration_data", "f"))
+
+
 def check_dimension_tables(spark: SparkSession, root: str) -> DataFrame:
     """Gate the written temperature and states tables."""
     paths = _written_warehouse(spark, root)
@@ -139,6 +152,9 @@ def read_arrivals_fact_folder(spark: SparkSession, root: str) -> DataFrame:
     return parquet_tables.read_arrivals_fact(spark, path)
 
 
+EXPORT_ARRIVALS_JSON_SQL = "SELECT * FROM arrivals"
+
+
 def export_arrivals_json(spark: SparkSession, root: str) -> DataFrame:
     """Write the raw records as JSON Lines, one folder per source file, and read them back."""
     path = _folder(spark, "arrivals_json", root)
@@ -146,6 +162,18 @@ def export_arrivals_json(spark: SparkSession, root: str) -> DataFrame:
     return json_lines.read_arrival_json(spark, path, schemas.RAW_ARRIVALS)
 
 
+MERGE_ARRIVAL_REVISIONS_SQL = """
+SELECT * EXCLUDE (winner)
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY cicid
+           ORDER BY dtadfile IS NOT NULL DESC, dtadfile DESC, source_file DESC) AS winner
+  FROM (SELECT DISTINCT * FROM arrivals) AS d
+) AS r
+WHERE winner = 1
+"""
+
+
 def merge_arrival_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Upsert first deliveries, then re-deliveries, into the curated record table."""
     path = _folder(spark, "arrival_records", root)
@@ -324,6 +352,12 @@ def unmatched_temperature_states(spark: SparkSession, root: str) -> DataFrame:
     return temperature.unmatched_temperature_states(temperatures_of(spark, root))
 
 
+def arrival_rate_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return temperature.arrival_rate_by_city(
+        fact_of(spark, root), tables.read_demographics(spark, root), monthly_temperature_of(spark, root)
+    )
+
+
 def arrivals_per_capita(spark: SparkSession, root: str) -> DataFrame:
     return demographics.arrivals_per_capita(fact_of(spark, root), states_of(spark, root))
 

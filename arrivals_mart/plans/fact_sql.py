@@ -29,6 +29,21 @@ WHERE race = 'White'
 GROUP BY state, state_code
 """
 
+STATES_ALL_CITIES_BODY = """
+SELECT state, state_code,
+       CAST(sum(m) AS BIGINT) AS total_male_population,
+       CAST(sum(f) AS BIGINT) AS total_female_population,
+       CAST(sum(p) AS BIGINT) AS total_population,
+       CAST(sum(b) AS BIGINT) AS total_foreign_born
+FROM (
+  SELECT DISTINCT city, state, state_code, coalesce(male_population, 0) AS m,
+         coalesce(female_population, 0) AS f, coalesce(total_population, 0) AS p,
+         coalesce(foreign_born, 0) AS b
+  FROM city_demographics
+) AS c
+GROUP BY state, state_code
+"""
+
 ACCEPTED_RECORDS_SQL = """
 SELECT *
 FROM arrivals
@@ -98,3 +113,4 @@ def with_warehouse(body: str) -> str:
 ARRIVALS_FACT_SQL = with_warehouse("SELECT * FROM f")
 STATES_DIMENSION_SQL = with_warehouse("SELECT * FROM s")
 TEMPERATURE_DIMENSION_SQL = with_warehouse("SELECT * FROM t")
+STATES_ALL_CITIES_SQL = STATES_ALL_CITIES_BODY

@@ -288,3 +288,42 @@ UNMATCHED_TEMPERATURE_STATES_SQL = with_warehouse(
 SELECT State, CAST(count(*) AS BIGINT) AS readings FROM t WHERE state_code IS NULL GROUP BY State
 """
 )
+
+
+def arrival_rate_by_city(fact: DataFrame, demographics: DataFrame, monthly_temp: DataFrame) -> DataFrame:
+    """Arrival rate and temperature per listed city and calendar month.
+
+    Neither the fact nor the demographics link an arrival to a city, so each
+    city carries its state's monthly arrivals (all years) apportioned by the
+    city's share of the state's listed population: `expected_arrivals` is the
+    state's arrivals times that share, and `arrivals_per_100k` (the same for
+    every city of a state) is arrivals per 100,000 listed residents. Each
+    distinct (city, state, state_code, total_population) counts once.
+    """
+    cities = demographics.select("city", "state", "state_code", "total_population").distinct()
+    state_pop = cities.groupBy(F.col("state_code").alias("_c_code")).agg(
+        F.sum("total_population").alias("_state_population")
+    )
+    per_month = (
+        fact.where(F.col("arrival_month").isNotNull())
+        .groupBy("state", "arrival_month")
+        .agg(F.count(F.lit(1)).alias("state_arrivals"))
+    )
+    with_temp = _with_temperature(per_month, monthly_temp, "arrival_month").withColumnRenamed("state", "_a_code")
+    joined = (
+        cities.join(state_pop, cities["state_code"] == state_pop["_c_code"])
+        .join(with_temp, F.col("state_code") == F.col("_a_code"))
+    )
+    share = safe_ratio(F.col("total_population"), F.col("_state_population"))
+    return joined.select(
+        "city",
+        "state",
+        "state_code",
+        "arrival_month",
+        F.col("total_population").alias("city_population"),
+        "state_arrivals",
+        share.alias("population_share"),
+        (F.col("state_arrivals") * share).alias("expected_arrivals"),
+        safe_ratio(F.col("state_arrivals") * 100000, F.col("_state_population")).alias("arrivals_per_100k"),
+        "temperature",
+    )

@@ -1,0 +1,144 @@
+"""Convert a tree of SAS files (SAS7BDAT or XPORT) into JSON Lines.
+
+Spark has no SAS reader, so the files are listed with the `binaryFile` source
+(only paths and sizes; the content column is never read) and each file is
+read on an executor by `pandas.read_sas` in chunks, inside `mapInPandas`.
+Memory per task is one chunk, whatever the file size. A SAS file cannot be
+split, so parallelism is one task per file; the listing is range-partitioned
+by path so that every file gets its own task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote, urlparse
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from arrivals_mart import schemas
+from arrivals_mart.functions.columns import SAS_EPOCH
+from arrivals_mart.sources.json_lines import read_arrival_json, write_arrival_json
+
+DEFAULT_CHUNK_ROWS = 100_000
+# pandas reads an IBM-format zero as 16**-65, the smallest IBM magnitude; no real value sits there.
+IBM_ZERO_AS_READ = 16.0**-65
+
+
+def list_sas_files(spark: SparkSession, root: str, pattern: str = "*.sas7bdat") -> DataFrame:
+    """Files under `root` (recursively) matching `pattern`, with the dataset name:
+    the file name up to its first dot."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", pattern)
+        .load(root)
+        .select("path")
+    )
+    name = F.regexp_extract(F.regexp_extract("path", r"([^/]+)$", 1), r"^([^.]*)", 1)
+    return files.withColumn("source_file", name)
+
+
+def _chunk_reader(
+    schema: T.StructType, sas_format: str | None, encoding: str, chunk_rows: int
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The executor-side function of `read_sas_files`.
+
+    Its helpers are nested so that the function ships to Python workers by
+    value and needs nothing but pandas and pyarrow there.
+    """
+
+    def open_file(path: str):
+        parsed = urlparse(path)
+        if parsed.scheme in ("", "file"):
+            return open(unquote(parsed.path), "rb")
+        from pyarrow import fs
+
+        filesystem, inner = fs.FileSystem.from_uri(path)
+        return filesystem.open_input_file(inner)
+
+    def format_of(path: str) -> str:
+        return "xport" if path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
+
+    def text(v):
+        if v is None or (isinstance(v, float) and pd.isna(v)):
+            return None
+        v = str(v).rstrip()
+        return v or None
+
+    def conform(chunk: pd.DataFrame, source_file: str) -> pd.DataFrame:
+        lower = {c.lower(): c for c in chunk.columns}
+        out = {}
+        for field in schema.fields:
+            if field.name == "source_file":
+                out[field.name] = pd.Series([source_file] * len(chunk), dtype="object")
+                continue
+            src = lower.get(field.name.lower())
+            if src is None:
+                out[field.name] = pd.Series([None] * len(chunk), dtype="object")
+                continue
+            col = chunk[src].reset_index(drop=True)
+            if pd.api.types.is_datetime64_any_dtype(col):
+                # pandas turns date-formatted SAS numbers into datetimes; restore day numbers.
+                col = (col - pd.Timestamp(SAS_EPOCH)).dt.days.astype("float64")
+            if isinstance(field.dataType, T.StringType):
+                col = col.map(text)
+            else:
+                col = pd.to_numeric(col, errors="coerce").astype("float64")
+                col = col.mask(col.abs() == IBM_ZERO_AS_READ, 0.0)
+                if isinstance(field.dataType, (T.LongType, T.IntegerType)):
+                    col = col.round().astype("Int64")
+            out[field.name] = col
+        return pd.DataFrame(out)
+
+    def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, source_file in zip(batch["path"], batch["source_file"]):
+                with open_file(path) as handle:
+                    fmt = sas_format or format_of(path)
+                    for chunk in pd.read_sas(handle, format=fmt, encoding=encoding, chunksize=chunk_rows):
+                        yield conform(chunk, source_file)
+
+    return convert
+
+
+def read_sas_files(
+    files: DataFrame,
+    schema: T.StructType = schemas.RAW_ARRIVALS,
+    sas_format: str | None = None,
+    encoding: str = "latin-1",
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """Rows of every listed file (`path`, `source_file`) in the columns of `schema`.
+
+    Character values are decoded with `encoding` and lose SAS's trailing blanks;
+    an empty character value and a SAS missing number read as NULL. The format
+    is taken from the file extension (`.xpt` is XPORT) unless `sas_format` is given.
+    """
+    n_files = files.count()
+    one_per_task = files.repartitionByRange(max(n_files, 1), "path")
+    return one_per_task.mapInPandas(_chunk_reader(schema, sas_format, encoding, chunk_rows), schema)
+
+
+def convert_sas(
+    spark: SparkSession,
+    source_root: str,
+    target_root: str,
+    pattern: str = "*.sas7bdat",
+    schema: T.StructType = schemas.RAW_ARRIVALS,
+    sas_format: str | None = None,
+    encoding: str = "latin-1",
+) -> DataFrame:
+    """Convert every SAS file under `source_root` into JSON Lines under `target_root`.
+
+    One output folder per source file, `source_file=<name>`, where the name is
+    the file name up to its first dot. Output is replaced on every run. Returns
+    the written records read back. Raises if no file matches.
+    """
+    files = list_sas_files(spark, source_root, pattern)
+    if files.limit(1).count() == 0:
+        raise FileNotFoundError(f"no file matching {pattern} under {source_root}")
+    write_arrival_json(read_sas_files(files, schema, sas_format, encoding), target_root)
+    return read_arrival_json(spark, target_root, schema)
