@@ -99,14 +99,15 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _written_warehouse(spark: SparkSession, root: str) -> warehouse.WarehousePaths:
-    """Write the three tables (no gates) and return their paths."""
+def _written_warehouse(spark: SparkSession, root: str, with_fact: bool = True) -> warehouse.WarehousePaths:
+    """Write the dimension tables, and the fact if asked (no gates); return their paths."""
     paths = warehouse.WarehousePaths(_folder(spark, "gated_warehouse", root))
     parquet_tables.write_table(states_of(spark, root), paths.states)
     states = parquet_tables.read_table(spark, paths.states, schemas.STATES)
     temps = dimensions.build_temperatures(tables.read_temperatures(spark, root), states)
     parquet_tables.write_table(temps, paths.temperatures, ["State", "year"])
-    facts.write_arrivals_fact(facts.arrival_rows(tables.read_arrivals(spark, root), states), paths.fact)
+    if with_fact:
+        facts.write_arrivals_fact(facts.arrival_rows(tables.read_arrivals(spark, root), states), paths.fact)
     return paths
 
 
@@ -125,7 +126,7 @@ BUILD_STAR_SCHEMA_SQL = _report_sql(("temperature_us_states", "t"), ("us_states"
 
 def check_dimension_tables(spark: SparkSession, root: str) -> DataFrame:
     """Gate the written temperature and states tables."""
-    paths = _written_warehouse(spark, root)
+    paths = _written_warehouse(spark, root, with_fact=False)
     return check_tables(spark, warehouse.dimension_checks(paths), DIMENSION_FAILURE)
 
 

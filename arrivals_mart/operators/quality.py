@@ -62,10 +62,3 @@ def check_tables(spark: SparkSession, checks: Sequence[TableCheck], failure_mess
     if any(not passed for _, _, passed in rows):
         raise DataQualityError(failure_message, rows)
     return spark.createDataFrame(rows, QUALITY_REPORT)
-
-
-def enforce(report: DataFrame, failure_message: str) -> None:
-    """Raise if any row of a quality report did not pass."""
-    failed = report.where("NOT passed").limit(1).count()
-    if failed:
-        raise DataQualityError(failure_message, [tuple(r) for r in report.collect()])
