@@ -51,7 +51,7 @@ def monthly_temperature_of(spark: SparkSession, root: str) -> DataFrame:
 def build_states_dimension(spark: SparkSession, root: str) -> DataFrame:
     """States dimension, written as unpartitioned Parquet and read back."""
     path = _folder(spark, "states_dimension", root)
-    parquet_tables.write_table(states_of(spark, root), path)
+    parquet_tables.write_table(states_of(spark, root).orderBy("state", "state_code"), path)
     return parquet_tables.read_table(spark, path, schemas.STATES)
 
 
@@ -102,7 +102,7 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
 def _written_warehouse(spark: SparkSession, root: str, with_fact: bool = True) -> warehouse.WarehousePaths:
     """Write the dimension tables, and the fact if asked (no gates); return their paths."""
     paths = warehouse.WarehousePaths(_folder(spark, "gated_warehouse", root))
-    parquet_tables.write_table(states_of(spark, root), paths.states)
+    parquet_tables.write_table(states_of(spark, root).orderBy("state", "state_code"), paths.states)
     states = parquet_tables.read_table(spark, paths.states, schemas.STATES)
     temps = dimensions.build_temperatures(tables.read_temperatures(spark, root), states)
     parquet_tables.write_table(temps, paths.temperatures, ["State", "year"])

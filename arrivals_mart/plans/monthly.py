@@ -25,18 +25,20 @@ def monthly_arrivals(fact: DataFrame, only_states: Sequence[str] | None = None)
     `only_states` keeps the listed codes, compared exactly; on a fact read from
     its Parquet folder the filter prunes partitions.
     """
-    if only_states is not None:
-        fact = fact.where(F.col("state").isin(list(only_states)))
-    return fact.groupBy(*MONTH_KEYS).agg(F.count(F.lit(1)).alias("arrivals"))
+    return _only(fact, only_states).groupBy(*MONTH_KEYS).agg(F.count(F.lit(1)).alias("arrivals"))
 
 
 def _dated_months(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("arrival_year").isNotNull() & F.col("arrival_month").isNotNull())
 
 
-def average_daily_traffic(fact: DataFrame) -> DataFrame:
+def _only(fact: DataFrame, only_states: Sequence[str] | None) -> DataFrame:
+    return fact if only_states is None else fact.where(F.col("state").isin(list(only_states)))
+
+
+def average_daily_traffic(fact: DataFrame, only_states: Sequence[str] | None = None) -> DataFrame:
     """Arrivals per calendar day of each state's year and month (29 days for Feb 2016)."""
-    monthly = monthly_arrivals(_dated_months(fact))
+    monthly = monthly_arrivals(_dated_months(_only(fact, only_states)))
     days = days_in_month("arrival_year", "arrival_month")
     return monthly.select(
         *MONTH_KEYS,
@@ -46,9 +48,9 @@ def average_daily_traffic(fact: DataFrame) -> DataFrame:
     )
 
 
-def average_age_by_month(fact: DataFrame) -> DataFrame:
+def average_age_by_month(fact: DataFrame, only_states: Sequence[str] | None = None) -> DataFrame:
     """Mean of the non-NULL ages per state, year and month, ages used as given."""
-    return fact.groupBy(*MONTH_KEYS).agg(
+    return _only(fact, only_states).groupBy(*MONTH_KEYS).agg(
         F.avg("age").alias("avg_age"),
         F.count("age").alias("aged"),
     )

@@ -33,27 +33,25 @@ def period_of(grain: str) -> Column:
     return GRAINS[grain]("arrival_date")
 
 
-def peak_periods(fact: DataFrame, grain: str = "month", k: int = 3) -> DataFrame:
-    """The `k` periods with most dated arrivals; ties by the earlier period."""
-    counts = (
-        fact.where(F.col("arrival_date").isNotNull())
-        .groupBy(period_of(grain).alias("period"))
-        .agg(F.count(F.lit(1)).alias("arrivals"))
-    )
-    ranked = _top_k(counts, [F.col("arrivals").desc(), F.col("period").asc()], k)
-    return ranked.select("rank", "period", "arrivals")
+def peak_periods(fact: DataFrame, grain: str = "month", k: int = 3, per_state: bool = False) -> DataFrame:
+    """The `k` periods with most dated arrivals; ties by the earlier period.
+
+    With `per_state`, the ranking is done within each state: a window over the
+    aggregated (state, period) rows, a few hundred per state at most.
+    """
+    dated = fact.where(F.col("arrival_date").isNotNull())
+    keys = ["state"] if per_state else []
+    counts = dated.groupBy(*keys, period_of(grain).alias("period")).agg(F.count(F.lit(1)).alias("arrivals"))
+    order = [F.col("arrivals").desc(), F.col("period").asc()]
+    if not per_state:
+        return _top_k(counts, order, k).select("rank", "period", "arrivals")
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("state").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select("state", "rank", "period", "arrivals")
 
 
 def peak_months_per_state(fact: DataFrame, k: int = 3) -> DataFrame:
     """For each state, its `k` calendar months (by arrival date) with most arrivals."""
-    counts = (
-        fact.where(F.col("arrival_date").isNotNull())
-        .groupBy("state", period_of("month").alias("period"))
-        .agg(F.count(F.lit(1)).alias("arrivals"))
-    )
-    order = Window.partitionBy("state").orderBy(F.col("arrivals").desc(), F.col("period").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select("state", "rank", "period", "arrivals")
+    return peak_periods(fact, "month", k, per_state=True)
 
 
 def top_visited_states(fact: DataFrame, states: DataFrame, k: int = 10) -> DataFrame:

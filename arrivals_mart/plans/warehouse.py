@@ -81,7 +81,7 @@ def build_star_schema(
     report, one row per table.
     """
     paths = WarehousePaths(output_root.rstrip("/"))
-    write_table(build_states(demographics), paths.states)
+    write_table(build_states(demographics).orderBy("state", "state_code"), paths.states)
     states = read_table(spark, paths.states, schemas.STATES)
     write_table(build_temperatures(temperatures, states), paths.temperatures, ["State", "year"])
     write_arrivals_fact(arrival_rows(arrivals, states), paths.fact, fact_partitions)
