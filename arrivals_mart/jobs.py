@@ -392,3 +392,15 @@ def distinct_travellers_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_travellers(spark: SparkSession, root: str) -> DataFrame:
     return records.approx_distinct_travellers(tables.read_arrivals(spark, root), states_of(spark, root))
+
+
+def visa_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    return records.visa_type_mix(tables.read_arrivals(spark, root), states_of(spark, root))
+
+
+def repeat_visitors_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return records.repeat_visitors_by_state(tables.read_arrivals(spark, root), states_of(spark, root))
+
+
+def stay_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return stays.stay_length_distribution(fact_of(spark, root))

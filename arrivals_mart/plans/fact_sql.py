@@ -51,7 +51,9 @@ WHERE i94addr IS NOT NULL AND i94mode = 1
   AND i94addr IN (SELECT state_code FROM s)
 """
 
-FACT_ROWS_SQL = f"""
+def _fact_rows_sql(merge: bool) -> str:
+    distinct = "DISTINCT " if merge else ""
+    return f"""
 SELECT arrival_year, arrival_month, state, arrival_date, departure_date, age, visa_categories, gender,
        CAST(departure_date - arrival_date AS INTEGER) AS stayed_days
 FROM (
@@ -65,12 +67,15 @@ FROM (
            AS visa_categories,
          gender
   FROM (
-    SELECT DISTINCT i94yr, i94mon, i94addr, arrdate, depdate, i94bir, i94visa, gender
+    SELECT {distinct}i94yr, i94mon, i94addr, arrdate, depdate, i94bir, i94visa, gender
     FROM accepted
   ) AS merged
 ) AS decoded
 """
 
+
+FACT_ROWS_SQL = _fact_rows_sql(merge=True)
+
 TEMPERATURES_SQL = """
 SELECT CAST(year(r.dt) AS INTEGER) AS year, CAST(month(r.dt) AS INTEGER) AS month,
        r.AverageTemperature, r.State, s.state_code
@@ -111,6 +116,7 @@ def with_warehouse(body: str) -> str:
 
 
 ARRIVALS_FACT_SQL = with_warehouse("SELECT * FROM f")
+ARRIVALS_FACT_ALL_ROWS_SQL = with_warehouse(_fact_rows_sql(merge=False))
 STATES_DIMENSION_SQL = with_warehouse("SELECT * FROM s")
 TEMPERATURE_DIMENSION_SQL = with_warehouse("SELECT * FROM t")
 STATES_ALL_CITIES_SQL = STATES_ALL_CITIES_BODY

@@ -160,3 +160,61 @@ FROM (
 ) AS g
 """
 )
+
+
+def visa_type_mix(raw: DataFrame, states: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Accepted records per detailed visa type (B1, B2, WT, F1, ...), with each type's share.
+
+    The fact keeps only the three visa classes; the delivered visa type answers
+    which visas are used in more detail. Records are counted before merging.
+    """
+    accepted = accepted_records(raw, states, max_broadcast_rows=max_broadcast_rows)
+    counts = accepted.groupBy("visatype").agg(F.count(F.lit(1)).alias("records"))
+    return counts.withColumn("share", safe_ratio(F.col("records"), F.sum("records").over(Window.partitionBy())))
+
+
+def repeat_visitors_by_state(
+    raw: DataFrame, states: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Per state: travellers (admission numbers) and those arriving on two or more days.
+
+    A re-delivered or repeated record has the same arrival day, so it does not
+    make a traveller a repeat visitor. Three aggregates, each keyed by (state,
+    traveller) or finer until the last, so a hot state spreads over every task.
+    """
+    accepted = accepted_records(raw, states, max_broadcast_rows=max_broadcast_rows)
+    days = accepted.where(F.col("arrdate").isNotNull()).select(
+        F.col("i94addr").alias("state"), "admnum", "arrdate"
+    ).distinct()
+    per_traveller = days.groupBy("state", "admnum").agg(F.count(F.lit(1)).alias("_days"))
+    counts = per_traveller.groupBy("state").agg(
+        F.count(F.lit(1)).alias("travellers"),
+        F.count(F.when(F.col("_days") >= 2, 1)).alias("repeat_travellers"),
+        F.max("_days").alias("most_arrival_days"),
+    )
+    return counts.withColumn("repeat_share", safe_ratio(F.col("repeat_travellers"), F.col("travellers")))
+
+
+VISA_TYPE_MIX_SQL = with_warehouse(
+    """
+SELECT visatype, records, CAST(records AS DOUBLE) / sum(records) OVER () AS share
+FROM (SELECT visatype, CAST(count(*) AS BIGINT) AS records FROM accepted GROUP BY visatype) AS g
+"""
+)
+
+REPEAT_VISITORS_BY_STATE_SQL = with_warehouse(
+    """
+SELECT state, travellers, repeat_travellers, most_arrival_days,
+       CAST(repeat_travellers AS DOUBLE) / travellers AS repeat_share
+FROM (
+  SELECT state, CAST(count(*) AS BIGINT) AS travellers,
+         CAST(count(*) FILTER (WHERE days >= 2) AS BIGINT) AS repeat_travellers,
+         CAST(max(days) AS BIGINT) AS most_arrival_days
+  FROM (
+    SELECT i94addr AS state, admnum, count(DISTINCT arrdate) AS days
+    FROM accepted WHERE arrdate IS NOT NULL GROUP BY 1, 2
+  ) AS t
+  GROUP BY state
+) AS g
+"""
+)

@@ -7,7 +7,7 @@ side, so a state holding a third of all rows never has to fit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivals_mart.functions import safe_ratio
@@ -123,3 +123,42 @@ SELECT state, CAST(count(stayed_days) AS BIGINT) AS with_stay,
 FROM f GROUP BY state
 """
 )
+
+
+# Lower bounds (days) of the stay-length bands and their labels.
+STAY_BANDS = [(0, "same day"), (1, "1-3 days"), (4, "4-7 days"), (8, "8-14 days"), (15, "15-30 days"),
+              (31, "31-90 days"), (91, "91+ days")]
+
+
+def stay_length_distribution(fact: DataFrame) -> DataFrame:
+    """Completed stays per state and length band, with the band's share of the state's stays."""
+    stays = fact.where(F.col("stayed_days") >= 0)
+    start = F.when(F.col("stayed_days") >= STAY_BANDS[-1][0], F.lit(STAY_BANDS[-1][0]))
+    for low, _ in reversed(STAY_BANDS[:-1]):
+        start = start.when(F.col("stayed_days") >= low, F.lit(low))
+    label = None
+    for low, name in STAY_BANDS:
+        cond = F.col("band_start") == low
+        label = F.when(cond, name) if label is None else label.when(cond, name)
+    counts = stays.groupBy("state", start.alias("band_start")).agg(F.count(F.lit(1)).alias("stays"))
+    total = F.sum("stays").over(Window.partitionBy("state"))
+    return counts.select(
+        "state", "band_start", label.alias("stay_band"), "stays", safe_ratio(F.col("stays"), total).alias("share")
+    )
+
+
+STAY_LENGTH_DISTRIBUTION_SQL = with_warehouse(
+    """
+SELECT state, band_start, CASE band_start WHEN 0 THEN 'same day' WHEN 1 THEN '1-3 days' WHEN 4 THEN '4-7 days'
+         WHEN 8 THEN '8-14 days' WHEN 15 THEN '15-30 days' WHEN 31 THEN '31-90 days' ELSE '91+ days' END AS stay_band,
+       stays, CAST(stays AS DOUBLE) / sum(stays) OVER (PARTITION BY state) AS share
+FROM (
+  SELECT state,
+         CASE WHEN stayed_days >= 91 THEN 91 WHEN stayed_days >= 31 THEN 31 WHEN stayed_days >= 15 THEN 15
+              WHEN stayed_days >= 8 THEN 8 WHEN stayed_days >= 4 THEN 4 WHEN stayed_days >= 1 THEN 1 ELSE 0 END
+           AS band_start,
+         CAST(count(*) AS BIGINT) AS stays
+  FROM f WHERE stayed_days >= 0 GROUP BY 1, 2
+) AS g
+"""
+)

@@ -59,6 +59,10 @@ CASES = {
     "check_fact_table": jobs.CHECK_FACT_TABLE_SQL,
     "merge_arrival_revisions": jobs.MERGE_ARRIVAL_REVISIONS_SQL,
     "export_arrivals_json": jobs.EXPORT_ARRIVALS_JSON_SQL,
+    "build_star_schema": jobs.BUILD_STAR_SCHEMA_SQL,
+    "visa_type_mix": records.VISA_TYPE_MIX_SQL,
+    "repeat_visitors_by_state": records.REPEAT_VISITORS_BY_STATE_SQL,
+    "stay_length_distribution": stays.STAY_LENGTH_DISTRIBUTION_SQL,
 }
 
 # Jobs whose rows carry a person_id without a fixed value: compare the rest.
@@ -81,3 +85,24 @@ def test_fact_matches_sql(spark, request, folder, name):
     ids = df.select("person_id")
     assert ids.where("person_id IS NULL").count() == 0
     assert ids.distinct().count() == df.count()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_all_rows_fact_matches_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    df = jobs.build_arrivals_fact_all_rows(spark, root)
+    assert_same_rows(df, duck(root), fact_sql.ARRIVALS_FACT_ALL_ROWS_SQL, drop=("person_id",))
+    assert df.select("person_id").distinct().count() == df.count()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stable_keys_match_fact_and_are_unique(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    df = jobs.stable_arrival_keys(spark, root)
+    assert_same_rows(df, duck(root), fact_sql.ARRIVALS_FACT_SQL, drop=("arrival_key",))
+    assert df.where("arrival_key IS NULL").count() == 0
+    assert df.select("arrival_key").distinct().count() == df.count()
+    again = jobs.stable_arrival_keys(spark, root).repartition(3)
+    assert sorted(r[0] for r in again.select("arrival_key").collect()) == sorted(
+        r[0] for r in df.select("arrival_key").collect()
+    )
