@@ -99,9 +99,10 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _written_warehouse(spark: SparkSession, root: str, with_fact: bool = True) -> warehouse.WarehousePaths:
-    """Write the dimension tables, and the fact if asked (no gates); return their paths."""
-    paths = warehouse.WarehousePaths(_folder(spark, "gated_warehouse", root))
+def _written_warehouse(spark: SparkSession, root: str, job: str, with_fact: bool = True) -> warehouse.WarehousePaths:
+    """Write the dimension tables, and the fact if asked (no gates), under the job's
+    folder; return their paths."""
+    paths = warehouse.WarehousePaths(_folder(spark, job, root))
     parquet_tables.write_table(states_of(spark, root).orderBy("state", "state_code"), paths.states)
     states = parquet_tables.read_table(spark, paths.states, schemas.STATES)
     temps = dimensions.build_temperatures(tables.read_temperatures(spark, root), states)
@@ -126,13 +127,13 @@ BUILD_STAR_SCHEMA_SQL = _report_sql(("temperature_us_states", "t"), ("us_states"
 
 def check_dimension_tables(spark: SparkSession, root: str) -> DataFrame:
     """Gate the written temperature and states tables."""
-    paths = _written_warehouse(spark, root, with_fact=False)
+    paths = _written_warehouse(spark, root, "dimension_gate", with_fact=False)
     return check_tables(spark, warehouse.dimension_checks(paths), DIMENSION_FAILURE)
 
 
 def check_fact_table(spark: SparkSession, root: str) -> DataFrame:
     """Gate the written fact, after the dimension gate has passed."""
-    paths = _written_warehouse(spark, root)
+    paths = _written_warehouse(spark, root, "fact_gate")
     check_tables(spark, warehouse.dimension_checks(paths), DIMENSION_FAILURE)
     return check_tables(spark, [TableCheck("immigration_data", paths.fact, schemas.ARRIVALS_FACT)], FACT_FAILURE)
 
