@@ -66,7 +66,7 @@ def batch_person_ids(batch: DataFrame, batch_id: int) -> DataFrame:
     return batch.withColumn("person_id", base + F.monotonically_increasing_id())
 
 
-def _fact_batch_writer(fact_path: str, partition_by: Sequence[str]):
+def fact_batch_writer(fact_path: str, partition_by: Sequence[str]):
     keys = [*partition_by, BATCH_COLUMN]
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -97,7 +97,7 @@ def start_fact_stream(
     with the same `checkpoint_path` resumes where it left off.
     """
     rows = decode_arrivals(new_fact_attributes(stream, states))
-    writer = rows.writeStream.foreachBatch(_fact_batch_writer(fact_path, partition_by)).option(
+    writer = rows.writeStream.foreachBatch(fact_batch_writer(fact_path, partition_by)).option(
         "checkpointLocation", checkpoint_path
     )
     if available_now:

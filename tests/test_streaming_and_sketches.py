@@ -83,3 +83,17 @@ def test_approx_distinct_travellers_within_five_percent(spark, sf001):
     joined = pd.concat([exact, approx.add_prefix("a_")], axis=1)
     assert (joined.records == joined.a_records).all()
     assert ((joined.a_travellers - joined.travellers).abs() <= 0.05 * joined.travellers).all()
+
+
+def test_replayed_batch_replaces_its_own_rows(spark, sf001, tmp_out):
+    """A batch written again under the same id (a replay after a crash) leaves its rows once."""
+    fact_path = f"{tmp_out}/fact"
+    rows = jobs.fact_of(spark, sf001).drop("person_id").where("state IN ('FL', 'HI')")
+    write = fact_stream.fact_batch_writer(fact_path, ("state", "arrival_month"))
+    write(rows.where("state = 'FL'"), 0)
+    write(rows, 1)
+    write(rows, 1)
+    back = fact_stream.read_streamed_fact(spark, fact_path)
+    expected = rows.where("state = 'FL'").unionByName(rows)
+    assert normalized(back.drop("person_id").collect()) == normalized(expected.collect())
+    assert back.select("person_id").distinct().count() == back.count()
