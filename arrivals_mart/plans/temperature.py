@@ -327,3 +327,23 @@ def arrival_rate_by_city(fact: DataFrame, demographics: DataFrame, monthly_temp:
         safe_ratio(F.col("state_arrivals") * 100000, F.col("_state_population")).alias("arrivals_per_100k"),
         "temperature",
     )
+
+ARRIVAL_RATE_BY_CITY_SQL = with_warehouse(
+    """
+SELECT c.city, c.state, c.state_code, pm.arrival_month, c.total_population AS city_population,
+       pm.state_arrivals,
+       CASE WHEN sp.pop = 0 THEN NULL ELSE CAST(c.total_population AS DOUBLE) / sp.pop END AS population_share,
+       pm.state_arrivals * (CASE WHEN sp.pop = 0 THEN NULL ELSE CAST(c.total_population AS DOUBLE) / sp.pop END)
+         AS expected_arrivals,
+       CASE WHEN sp.pop = 0 THEN NULL ELSE CAST(pm.state_arrivals AS DOUBLE) * 100000 / sp.pop END
+         AS arrivals_per_100k,
+       mt.temperature
+FROM (SELECT DISTINCT city, state, state_code, total_population FROM city_demographics) AS c
+JOIN (SELECT state_code, CAST(sum(total_population) AS BIGINT) AS pop
+      FROM (SELECT DISTINCT city, state, state_code, total_population FROM city_demographics) AS d
+      GROUP BY state_code) AS sp ON sp.state_code = c.state_code
+JOIN (SELECT state, arrival_month, CAST(count(*) AS BIGINT) AS state_arrivals
+      FROM f WHERE arrival_month IS NOT NULL GROUP BY 1, 2) AS pm ON pm.state = c.state_code
+LEFT JOIN mt ON mt.state_code = pm.state AND mt.month = pm.arrival_month
+"""
+)
