@@ -1,5 +1,5 @@
-"""Command line: `spark-submit --py-files arrivals_mart.zip -m arrivals_mart <command> ...`
-or `python -m arrivals_mart <command> ...`.
+"""Command line: `python -m arrivals_mart <command> ...`, or on a cluster
+`spark-submit --py-files arrivals_mart.zip arrivals_mart/__main__.py <command> ...`.
 
 Commands:
   build     build, write and gate the star schema from the raw Parquet tables
