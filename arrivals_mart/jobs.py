@@ -30,18 +30,22 @@ def _folder(spark: SparkSession, job: str, root: str) -> str:
 
 
 def states_of(spark: SparkSession, root: str) -> DataFrame:
+    """States dimension built from the demographics table."""
     return dimensions.build_states(tables.read_demographics(spark, root))
 
 
 def fact_of(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals fact built from the raw tables (not written)."""
     return facts.build_arrivals_fact(tables.read_arrivals(spark, root), states_of(spark, root))
 
 
 def temperatures_of(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature dimension built from the raw tables (not written)."""
     return dimensions.build_temperatures(tables.read_temperatures(spark, root), states_of(spark, root))
 
 
 def monthly_temperature_of(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature per state code and month."""
     return temperature.monthly_state_temperature(temperatures_of(spark, root))
 
 
@@ -187,129 +191,141 @@ def merge_arrival_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def arrival_rejection_report(spark: SparkSession, root: str) -> DataFrame:
-    """Count raw records by the first rule that rejects them; quarantine the rejected ones.
-
-    One pass: the rejected rows are written while an observation counts every
-    reason, accepted included.
-    """
-    from pyspark.sql import Observation
-
+    """Count raw records by the first rule that rejects them; quarantine the rejected ones."""
     path = _folder(spark, "rejected_arrivals", root)
-    classified = records.classify_records(tables.read_arrivals(spark, root), states_of(spark, root))
-    obs = Observation("reasons")
-    observed = classified.observe(
-        obs, *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in records.REASONS]
-    )
-    parquet_tables.write_table(observed.where(F.col("reason") != "accepted"), path, ["reason"])
-    counts = obs.get
-    rows = [(r, int(counts[r])) for r in records.REASONS if counts[r]]
-    return spark.createDataFrame(rows, "reason string, rows bigint")
+    return records.quarantine_rejected(spark, tables.read_arrivals(spark, root), states_of(spark, root), path)
 
 
 # Queries over the fact ---------------------------------------------------
 
 
 def monthly_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows per state, year and month; a NULL year or month is its own group."""
     return monthly.monthly_arrivals(fact_of(spark, root))
 
 
 def monthly_arrivals_given_states(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows per year and month of Florida, New York and Hawaii (codes compared exactly)."""
     return monthly.monthly_arrivals(fact_of(spark, root), GIVEN_STATES)
 
 
 def average_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per calendar day of each state's year and month (29 days for Feb 2016)."""
     return monthly.average_daily_traffic(fact_of(spark, root))
 
 
 def average_age_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of the non-NULL ages per state, year and month, ages used as given."""
     return monthly.average_age_by_month(fact_of(spark, root))
 
 
 def cumulative_arrivals_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Running total of each state's monthly arrivals through each year."""
     return monthly.cumulative_arrivals(fact_of(spark, root))
 
 
 def month_over_month_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's monthly arrivals against the calendar month just before."""
     return monthly.month_over_month_change(fact_of(spark, root))
 
 
 def state_share_of_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's share of all arrivals of each recorded month."""
     return monthly.state_share_of_month(fact_of(spark, root))
 
 
 def arrival_month_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Late-filed records: dated rows whose arrival date lies outside their file's month."""
     return monthly.arrival_month_mismatch(fact_of(spark, root))
 
 
 def visa_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals and share per visa category, over the whole fact."""
     return mix.visa_mix(fact_of(spark, root))
 
 
 def visa_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Visa category mix within each state."""
     return mix.visa_mix_by_state(fact_of(spark, root))
 
 
 def visa_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Visa category mix in each recorded year and month."""
     return mix.visa_mix_by_month(fact_of(spark, root))
 
 
 def top_states_by_visa(spark: SparkSession, root: str) -> DataFrame:
+    """For each visa category, the `k` states with most arrivals; ties by state code."""
     return mix.top_states_by_visa(fact_of(spark, root))
 
 
 def gender_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals by gender within each state; values compare exactly, NULL is a group."""
     return mix.gender_mix_by_state(fact_of(spark, root))
 
 
 def age_distribution_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per state by ten-year age band (-1 for negative, 120 for 120 and up)."""
     return mix.age_distribution_by_state(fact_of(spark, root))
 
 
 def arrivals_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Dated arrivals per state and ISO weekday (1 Monday .. 7 Sunday), with shares."""
     return mix.arrivals_by_weekday(fact_of(spark, root))
 
 
 def average_stay_by_state_and_visa(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals, completed stays, their mean and longest per state and visa category."""
     return stays.average_stay_by_state_and_visa(fact_of(spark, root))
 
 
 def average_age_by_state_and_visa(spark: SparkSession, root: str) -> DataFrame:
+    """Mean non-NULL age per state and visa category, implausible ages included."""
     return stays.average_age_by_state_and_visa(fact_of(spark, root))
 
 
 def completed_stay_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each state's arrivals with a recorded departure."""
     return stays.completed_stay_rate(fact_of(spark, root))
 
 
 def negative_stay_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per state whose departure lies before the arrival; the fact keeps them."""
     return stays.negative_stay_report(fact_of(spark, root))
 
 
 def approx_median_stay_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Exact count and approximate median of completed stays per state."""
     return stays.approx_median_stay_by_state(fact_of(spark, root))
 
 
 def approx_age_quartiles_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Exact count and approximate quartiles of non-NULL ages per state."""
     return stays.approx_age_quartiles_by_state(fact_of(spark, root))
 
 
 def top_visited_states(spark: SparkSession, root: str) -> DataFrame:
+    """The `k` state codes with most arrivals, with their name from the states dimension."""
     return peaks.top_visited_states(fact_of(spark, root), states_of(spark, root))
 
 
 def peak_arrival_months(spark: SparkSession, root: str) -> DataFrame:
+    """The three calendar months (by arrival date) with most arrivals over all states."""
     return peaks.peak_periods(fact_of(spark, root), "month", 3)
 
 
 def peak_arrival_days(spark: SparkSession, root: str) -> DataFrame:
+    """The ten days with most arrivals over all states."""
     return peaks.peak_periods(fact_of(spark, root), "day", 10)
 
 
 def peak_arrival_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """The five ISO weeks (starting Monday) with most arrivals over all states."""
     return peaks.peak_periods(fact_of(spark, root), "week", 5)
 
 
 def peak_months_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """For each state, its `k` calendar months (by arrival date) with most arrivals."""
     return peaks.peak_months_per_state(fact_of(spark, root))
 
 
@@ -317,62 +333,76 @@ def peak_months_per_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_state_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Mean 2012 temperature per state code and month, and its number of readings."""
     return monthly_temperature_of(spark, root)
 
 
 def temperature_vs_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per state, correlation and slope of monthly arrivals (any year) on temperature."""
     return temperature.temperature_vs_arrivals(fact_of(spark, root), monthly_temperature_of(spark, root))
 
 
 def temperature_vs_arrivals_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and gender, correlation of monthly arrivals with temperature."""
     return temperature.temperature_vs_arrivals_by_gender(fact_of(spark, root), monthly_temperature_of(spark, root))
 
 
 def temperature_vs_population(spark: SparkSession, root: str) -> DataFrame:
+    """Each states row with the mean 2012 temperature of its code and its populations."""
     return temperature.temperature_vs_population(states_of(spark, root), temperatures_of(spark, root))
 
 
 def stay_vs_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Completed stays and their mean per state and month, next to that month's temperature."""
     return temperature.stay_vs_temperature(fact_of(spark, root), monthly_temperature_of(spark, root))
 
 
 def stay_temperature_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per state, correlation of monthly mean stay with temperature; months weigh the same."""
     return temperature.stay_temperature_correlation(stay_vs_temperature(spark, root))
 
 
 def arrival_rate_vs_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per 100,000 listed residents by state and month, with that month's temperature."""
     return temperature.arrival_rate_vs_temperature(
         fact_of(spark, root), states_of(spark, root), monthly_temperature_of(spark, root)
     )
 
 
 def state_month_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per state and month: arrivals, daily traffic, age, stays, business share, temperature."""
     return temperature.state_month_summary(fact_of(spark, root), monthly_temperature_of(spark, root))
 
 
 def unmatched_temperature_states(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature regions whose name matches no state, with their reading counts."""
     return temperature.unmatched_temperature_states(temperatures_of(spark, root))
 
 
 def arrival_rate_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival rate and temperature per listed city and calendar month."""
     return temperature.arrival_rate_by_city(
         fact_of(spark, root), tables.read_demographics(spark, root), monthly_temperature_of(spark, root)
     )
 
 
 def arrivals_per_capita(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per 1,000 residents of the listed cities, per state code."""
     return demographics.arrivals_per_capita(fact_of(spark, root), states_of(spark, root))
 
 
 def foreign_born_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Share of foreign-born residents of the listed cities, per states row."""
     return demographics.foreign_born_share(states_of(spark, root))
 
 
 def states_without_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """States rows whose code has no fact row at all (an anti join on the code)."""
     return demographics.states_without_arrivals(states_of(spark, root), fact_of(spark, root))
 
 
 def race_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Residents and cities per state code and race group, with the group's share."""
     return demographics.race_mix_by_state(tables.read_demographics(spark, root))
 
 
@@ -380,28 +410,35 @@ def race_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_collapse_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per state: accepted records, fact rows after merging, and how many merged away."""
     return records.duplicate_collapse_report(tables.read_arrivals(spark, root), states_of(spark, root))
 
 
 def arrivals_by_travel_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Raw records to known states per travel mode, with each mode's share of the state."""
     return records.arrivals_by_travel_mode(tables.read_arrivals(spark, root), states_of(spark, root))
 
 
 def distinct_travellers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted records and exact distinct admission numbers per state."""
     return records.distinct_travellers_by_state(tables.read_arrivals(spark, root), states_of(spark, root))
 
 
 def approx_distinct_travellers(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted records and a HyperLogLog++ estimate of distinct admission numbers per state."""
     return records.approx_distinct_travellers(tables.read_arrivals(spark, root), states_of(spark, root))
 
 
 def visa_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted records per detailed visa type (B1, B2, WT, F1, ...), with each type's share."""
     return records.visa_type_mix(tables.read_arrivals(spark, root), states_of(spark, root))
 
 
 def repeat_visitors_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Per state: travellers (admission numbers) and those arriving on two or more days."""
     return records.repeat_visitors_by_state(tables.read_arrivals(spark, root), states_of(spark, root))
 
 
 def stay_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Completed stays per state and length band, with the band's share of the state's stays."""
     return stays.stay_length_distribution(fact_of(spark, root))

@@ -8,7 +8,7 @@ map-side partial step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrivals_mart.functions import safe_ratio
@@ -16,6 +16,7 @@ from arrivals_mart.operators.facts import AIR, accepted_records
 from arrivals_mart.operators.joins import DEFAULT_BROADCAST_ROWS, keep_known_states, known_codes
 from arrivals_mart.plans.fact_sql import with_warehouse
 from arrivals_mart.schemas import FACT_ATTRIBUTES
+from arrivals_mart.sources.parquet_tables import write_table
 
 # Rejection reasons, in the order the rules are applied.
 REASONS = ["no_destination", "not_air", "unknown_state", "accepted"]
@@ -44,6 +45,28 @@ def rejection_counts(classified: DataFrame) -> DataFrame:
     return classified.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def quarantine_rejected(
+    spark: SparkSession,
+    raw: DataFrame,
+    states: DataFrame,
+    path: str,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Write every rejected raw record with its reason to `path` (partitioned by
+    reason, replacing earlier output) and return the records per reason.
+
+    One pass over the raw records: an observation on the written DataFrame
+    counts every reason, accepted included, while the rejected rows are written.
+    """
+    classified = classify_records(raw, states, max_broadcast_rows)
+    obs = Observation("arrival_reasons")
+    observed = classified.observe(obs, *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REASONS])
+    write_table(observed.where(F.col("reason") != "accepted"), path, ["reason"])
+    counts = obs.get
+    rows = [(r, int(counts[r])) for r in REASONS if counts[r]]
+    return spark.createDataFrame(rows, "reason string, rows bigint")
+
+
 def duplicate_collapse_report(
     raw: DataFrame, states: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
