@@ -7,6 +7,7 @@ Commands:
   convert   convert a folder tree of SAS files into JSON Lines
   refresh   rebuild chosen months of a month-partitioned fact
   query     run one job on the raw Parquet tables and write its result
+  reports   compute reports from a written warehouse and write them
   list      print the job names
 """
 
@@ -64,6 +65,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--out", required=True)
     query.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
 
+    reports = sub.add_parser("reports", help="reports from a written warehouse")
+    reports.add_argument("--warehouse", required=True, help="output root of a build")
+    reports.add_argument("--out", required=True)
+    reports.add_argument("--name", action="append", help="report name, repeatable; all by default")
+
     sub.add_parser("list", help="print the job names")
     return parser
 
@@ -106,6 +112,10 @@ def main(argv: list[str] | None = None) -> int:
         states = build_states(tables.read_demographics(spark, args.raw))
         rows = warehouse.refresh_arrival_months(spark, tables.read_arrivals(spark, args.raw), states, args.fact, args.period)
         print(f"{rows.count()} rows in the refreshed months")
+    elif args.command == "reports":
+        from arrivals_mart.plans.reports import publish_reports
+
+        print("\n".join(publish_reports(spark, args.warehouse, args.out, args.name)))
     elif args.command == "query":
         result = getattr(jobs, args.name)(spark, args.raw)
         writer = result.write.mode("overwrite")

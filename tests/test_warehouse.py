@@ -141,3 +141,23 @@ def test_revisions_pick_latest_in_any_batching(spark, tmp_out):
     for path in (one, many):
         got = revisions.read_records(spark, path).select(*REVISION_COLUMNS).collect()
         assert sorted(map(tuple, got)) == expected
+
+
+def test_reports_from_the_written_warehouse_equal_the_direct_queries(spark, sf001, tmp_out):
+    from arrivals_mart import jobs
+    from arrivals_mart.plans import reports
+
+    warehouse.build_star_schema(
+        spark,
+        tables.read_arrivals(spark, sf001),
+        tables.read_demographics(spark, sf001),
+        tables.read_temperatures(spark, sf001),
+        f"{tmp_out}/wh",
+    )
+    names = ["monthly_arrivals", "top_visited_states", "state_month_summary", "states_without_arrivals"]
+    assert reports.publish_reports(spark, f"{tmp_out}/wh", f"{tmp_out}/reports", names) == names
+    for name in names:
+        written = spark.read.parquet(f"{tmp_out}/reports/{name}")
+        direct = getattr(jobs, name)(spark, sf001)
+        assert written.columns == direct.columns
+        assert normalized(written.collect()) == normalized(direct.collect())
