@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,15 +140,57 @@ def write_arrivals_fact(
     """Write fact rows (without `person_id`) as partitioned Parquet, replacing `path`.
 
     Rows are rebalanced on the partition keys, then numbered, then written, so
-    ids are assigned after the last shuffle.
+    ids are assigned after the last shuffle. The largest id is observed during
+    the write and the next free id is kept in `path/_person_ids`, a folder that
+    Parquet readers skip, so a later refresh needs no scan to number new rows.
     """
     keys = list(partition_by)
     laid_out = rows.hint("rebalance", *keys) if keys else rows
     numbered = with_person_id(laid_out, id_offset)
-    writer = numbered.write.mode(mode)
+    obs = Observation("fact_ids")
+    observed = numbered.observe(obs, F.max("person_id").alias("top"))
+    writer = observed.write.mode(mode)
     if keys:
         writer = writer.partitionBy(*keys)
     writer.parquet(path)
+    top = obs.get["top"]
+    record_next_person_id(rows.sparkSession, path, 0 if top is None else top + 1)
+
+
+NEXT_ID_FOLDER = "_person_ids"
+
+
+def record_next_person_id(spark: SparkSession, path: str, next_id: int) -> None:
+    """Keep the next free person_id of the fact at `path`; never lowers a larger one."""
+    current = next_person_id(spark, path, scan_if_missing=False) or 0
+    value = max(current, int(next_id))
+    spark.createDataFrame([(value,)], "next_person_id long").coalesce(1).write.mode("overwrite").json(
+        f"{path.rstrip('/')}/{NEXT_ID_FOLDER}"
+    )
+
+
+def next_person_id(spark: SparkSession, path: str, scan_if_missing: bool = True) -> int | None:
+    """The next free person_id of the fact at `path`.
+
+    Read from the marker the writers keep; without it (a fact written by other
+    code) the largest id is found by scanning the column when `scan_if_missing`.
+    """
+    marker = f"{path.rstrip('/')}/{NEXT_ID_FOLDER}"
+    try:
+        row = spark.read.schema("next_person_id long").json(marker).first()
+    except AnalysisException:
+        row = None
+    if row is not None and row[0] is not None:
+        return int(row[0])
+    if not scan_if_missing:
+        return None
+    try:
+        top = spark.read.schema("person_id long").option("pathGlobFilter", "*.parquet").parquet(path).agg(
+            F.max("person_id")
+        ).first()[0]
+    except AnalysisException:
+        return 0
+    return 0 if top is None else top + 1
 
 
 def write_fact_table(fact: DataFrame, path: str, partition_by: Sequence[str] = DEFAULT_FACT_PARTITIONS) -> None:

@@ -5,12 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from arrivals_mart import schemas
 from arrivals_mart.operators.dimensions import build_states, build_temperatures
-from arrivals_mart.operators.facts import DEFAULT_FACT_PARTITIONS, arrival_rows, with_person_id, write_arrivals_fact
+from arrivals_mart.operators.facts import (
+    DEFAULT_FACT_PARTITIONS,
+    arrival_rows,
+    next_person_id,
+    record_next_person_id,
+    with_person_id,
+    write_arrivals_fact,
+)
 from arrivals_mart.operators.quality import (
     DIMENSION_FAILURE,
     FACT_FAILURE,
@@ -119,19 +126,23 @@ def refresh_arrival_months(
     The fact folder must be laid out as arrival_year=/arrival_month=/state=. Each
     period's folder is overwritten as a whole, so a state left with no rows in a
     refreshed period keeps none, and other periods' files are not touched. New
-    ids start above the folder's largest `person_id`, so ids stay unique across
+    ids start at the folder's next free `person_id`, so ids stay unique across
     the folder. The rebuilt rows are checkpointed once before the per-period
-    writes. Returns the folder's rows of the refreshed periods.
+    writes. The next free id comes from the marker the fact writers keep, so
+    no scan of the fact is needed. Returns the folder's rows of the refreshed
+    periods.
     """
     periods = sorted({(int(y), int(m)) for y, m in periods})
     root = fact_path.rstrip("/")
-    existing = read_arrivals_fact(spark, root)
-    top = existing.agg(F.max("person_id")).first()[0]
-    offset = 0 if top is None else top + 1
+    offset = next_person_id(spark, root)
     raw = arrivals.where(_raw_periods_filter(periods))
     rows = arrival_rows(raw, states).where(_periods_filter(periods, "arrival_year", "arrival_month"))
     rebuilt = with_person_id(rows.hint("rebalance", "arrival_year", "arrival_month", "state"), offset)
-    rebuilt = rebuilt.checkpoint(eager=True)
+    obs = Observation("refreshed_ids")
+    rebuilt = rebuilt.observe(obs, F.max("person_id").alias("top")).checkpoint(eager=True)
+    top = obs.get["top"]
+    if top is not None:
+        record_next_person_id(spark, root, top + 1)
     for y, m in periods:
         part = rebuilt.where((F.col("arrival_year") == y) & (F.col("arrival_month") == m))
         (

@@ -98,6 +98,8 @@ def test_refresh_replaces_only_chosen_months(spark, sf001, tmp_out):
     ids = whole.select("person_id")
     assert ids.where("person_id IS NULL").count() == 0
     assert ids.distinct().count() == whole.count()
+    top = ids.agg({"person_id": "max"}).first()[0]
+    assert facts.next_person_id(spark, path, scan_if_missing=False) > top
 
 
 REVISION_COLUMNS = ["cicid", "source_file", "dtadfile", "depdate"]
