@@ -21,11 +21,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     mode (one machine, so a local folder is shared by every task) a new folder is
     made and set as the checkpoint folder.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no SparkContext; the setting must be in its conf.
+        sc = None
+    current = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a folder that every executor can reach "
             "before running jobs on a cluster"
