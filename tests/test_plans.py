@@ -57,3 +57,18 @@ def test_no_python_in_relational_jobs(spark, sf001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf001))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
+
+
+def test_upsert_reads_only_touched_blocks(spark, sf001, tmp_out):
+    from arrivals_mart.operators import revisions
+    from arrivals_mart.operators.joins import bounded_broadcast
+    from arrivals_mart.sources import tables
+
+    arrivals = tables.read_arrivals(spark, sf001)
+    path = f"{tmp_out}/records"
+    revisions.upsert_records(spark, arrivals, path, block_size=1000)
+    incoming = revisions._with_block(arrivals.where("cicid < 1500"), 1000)
+    current = spark.read.schema(revisions._table_schema(arrivals.schema)).parquet(path)
+    touched = current.join(bounded_broadcast(incoming.select("cicid_block").distinct()), "cicid_block", "left_semi")
+    assert "dynamicpruningexpression(cicid_block" in plan_of(touched)
+    assert touched.select("cicid").distinct().count() == arrivals.where("cicid < 2000").select("cicid").distinct().count()
