@@ -8,6 +8,8 @@ Commands:
   refresh   rebuild chosen months of a month-partitioned fact
   query     run one job on the raw Parquet tables and write its result
   reports   compute reports from a written warehouse and write them
+  sql       run a SQL statement over a written warehouse (views immigration_data,
+            us_states, temperature_us_states) and write its result
   list      print the job names
 """
 
@@ -70,6 +72,12 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--out", required=True)
     reports.add_argument("--name", action="append", help="report name, repeatable; all by default")
 
+    sql = sub.add_parser("sql", help="SQL over a written warehouse")
+    sql.add_argument("statement")
+    sql.add_argument("--warehouse", required=True)
+    sql.add_argument("--out", required=True)
+    sql.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+
     sub.add_parser("list", help="print the job names")
     return parser
 
@@ -116,8 +124,14 @@ def main(argv: list[str] | None = None) -> int:
         from arrivals_mart.plans.reports import publish_reports
 
         print("\n".join(publish_reports(spark, args.warehouse, args.out, args.name)))
-    elif args.command == "query":
-        result = getattr(jobs, args.name)(spark, args.raw)
+    elif args.command in ("query", "sql"):
+        if args.command == "sql":
+            from arrivals_mart.plans.reports import Warehouse
+
+            Warehouse(spark, args.warehouse).register_views()
+            result = spark.sql(args.statement)
+        else:
+            result = getattr(jobs, args.name)(spark, args.raw)
         writer = result.write.mode("overwrite")
         if args.format == "csv":
             writer = writer.option("header", True)

@@ -33,6 +33,14 @@ class Warehouse:
     def monthly_temperature(self) -> DataFrame:
         return temperature.monthly_state_temperature(self.temperatures)
 
+    def register_views(self) -> list[str]:
+        """Register the tables as session temp views for SQL: `immigration_data`,
+        `us_states` and `temperature_us_states`. Returns the view names."""
+        views = {"immigration_data": self.fact, "us_states": self.states, "temperature_us_states": self.temperatures}
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        return list(views)
+
 
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "monthly_arrivals": lambda w: monthly.monthly_arrivals(w.fact),

@@ -19,3 +19,19 @@ def test_query_writes_the_result(spark, data_dir, tmp_out):
     rows = spark.read.parquet(out).collect()
     assert sorted(r.visa_categories for r in rows) == ["Business", "Pleasure", "Student"]
     assert abs(sum(r.share for r in rows) - 1) < 1e-9
+
+
+def test_sql_over_a_written_warehouse(spark, data_dir, tmp_out):
+    raw = os.path.join(data_dir, "sf0.001")
+    wh, out = os.path.join(tmp_out, "wh"), os.path.join(tmp_out, "sql")
+    assert main(["build", "--raw", raw, "--out", wh]) == 0
+    statement = (
+        "SELECT f.state, s.state AS name, count(*) AS arrivals FROM immigration_data f "
+        "JOIN us_states s ON s.state_code = f.state GROUP BY f.state, s.state"
+    )
+    assert main(["sql", statement, "--warehouse", wh, "--out", out]) == 0
+    got = {r.state: r.arrivals for r in spark.read.parquet(out).collect()}
+    from arrivals_mart import jobs
+
+    fact = jobs.fact_of(spark, raw)
+    assert sum(got.values()) == fact.count()
