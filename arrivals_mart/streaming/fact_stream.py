@@ -59,18 +59,29 @@ def new_fact_attributes(stream: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def batch_person_ids(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Add person_id unique across batches: the batch id in the high bits."""
-    if batch.rdd.getNumPartitions() > MAX_BATCH_PARTITIONS:
-        batch = batch.coalesce(MAX_BATCH_PARTITIONS)
+    """Add person_id unique across batches: the batch id in the high bits.
+
+    The batch is held to at most 2**11 partitions (a no-op below that), so the
+    partition index of `monotonically_increasing_id` stays under bit 44.
+    """
+    capped = batch.coalesce(MAX_BATCH_PARTITIONS)
     base = F.lit(batch_id).cast("long") * F.lit(1 << BATCH_ID_SHIFT)
-    return batch.withColumn("person_id", base + F.monotonically_increasing_id())
+    return capped.withColumn("person_id", base + F.monotonically_increasing_id())
 
 
 def fact_batch_writer(fact_path: str, partition_by: Sequence[str]):
+    """The `foreachBatch` function: lay a batch out by the partition keys, number it and
+    write it under `batch=<id>`, replacing only that batch's folders.
+
+    The dedupe leaves a batch hash-partitioned on all eight attributes, so every
+    task would hold rows of every state and month; rebalancing on the layout keys
+    first keeps the files per folder few. Ids are added after that last shuffle.
+    """
     keys = [*partition_by, BATCH_COLUMN]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch_person_ids(batch, batch_id).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        laid_out = batch.hint("rebalance", *partition_by) if partition_by else batch
+        rows = batch_person_ids(laid_out, batch_id).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

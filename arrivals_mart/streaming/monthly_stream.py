@@ -41,7 +41,9 @@ def start_monthly_stream(
     """Start the stream that keeps the monthly totals table at `table_path` current."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        # The result is a few rows per state and month; let AQE merge the state
+        # store's many small partitions before writing, instead of a file per partition.
+        batch.hint("rebalance").write.mode("overwrite").parquet(table_path)
 
     writer = (
         monthly_counts(stream, states)
