@@ -154,32 +154,49 @@ def write_arrivals_fact(
         writer = writer.partitionBy(*keys)
     writer.parquet(path)
     top = obs.get["top"]
-    record_next_person_id(rows.sparkSession, path, 0 if top is None else top + 1)
+    record_next_person_id(rows.sparkSession, path, 0 if top is None else top + 1, keys)
 
 
 NEXT_ID_FOLDER = "_person_ids"
+MARKER_SCHEMA = "next_person_id long, partition_by string"
 
 
-def record_next_person_id(spark: SparkSession, path: str, next_id: int) -> None:
-    """Keep the next free person_id of the fact at `path`; never lowers a larger one."""
-    current = next_person_id(spark, path, scan_if_missing=False) or 0
+def _marker(spark: SparkSession, path: str):
+    try:
+        return spark.read.schema(MARKER_SCHEMA).json(f"{path.rstrip('/')}/{NEXT_ID_FOLDER}").first()
+    except AnalysisException:
+        return None
+
+
+def record_next_person_id(
+    spark: SparkSession, path: str, next_id: int, partition_by: Sequence[str] | None = None
+) -> None:
+    """Keep the next free person_id of the fact at `path` (never lowering a larger one)
+    and its partition keys, in a one-row marker beside the data."""
+    row = _marker(spark, path)
+    current = row[0] if row is not None and row[0] is not None else 0
+    layout = ",".join(partition_by) if partition_by is not None else (row[1] if row is not None else None)
     value = max(current, int(next_id))
-    spark.createDataFrame([(value,)], "next_person_id long").coalesce(1).write.mode("overwrite").json(
+    spark.createDataFrame([(value, layout)], MARKER_SCHEMA).coalesce(1).write.mode("overwrite").json(
         f"{path.rstrip('/')}/{NEXT_ID_FOLDER}"
     )
 
 
+def fact_layout(spark: SparkSession, path: str) -> list[str] | None:
+    """The partition keys the fact at `path` was written with, if its writer recorded them."""
+    row = _marker(spark, path)
+    if row is None or row[1] is None:
+        return None
+    return [k for k in row[1].split(",") if k]
+
+
 def next_person_id(spark: SparkSession, path: str, scan_if_missing: bool = True) -> int | None:
     """The next free person_id of the fact at `path`.
 
     Read from the marker the writers keep; without it (a fact written by other
     code) the largest id is found by scanning the column when `scan_if_missing`.
     """
-    marker = f"{path.rstrip('/')}/{NEXT_ID_FOLDER}"
-    try:
-        row = spark.read.schema("next_person_id long").json(marker).first()
-    except AnalysisException:
-        row = None
+    row = _marker(spark, path)
     if row is not None and row[0] is not None:
         return int(row[0])
     if not scan_if_missing:

@@ -13,6 +13,7 @@ from arrivals_mart.operators.dimensions import build_states, build_temperatures
 from arrivals_mart.operators.facts import (
     DEFAULT_FACT_PARTITIONS,
     arrival_rows,
+    fact_layout,
     next_person_id,
     record_next_person_id,
     with_person_id,
@@ -134,6 +135,11 @@ def refresh_arrival_months(
     """
     periods = sorted({(int(y), int(m)) for y, m in periods})
     root = fact_path.rstrip("/")
+    layout = fact_layout(spark, root)
+    if layout is not None and layout[:2] != ["arrival_year", "arrival_month"]:
+        raise ValueError(
+            f"{root} is partitioned by {layout}; refreshing months needs arrival_year, arrival_month first"
+        )
     offset = next_person_id(spark, root)
     raw = arrivals.where(_raw_periods_filter(periods))
     rows = arrival_rows(raw, states).where(_periods_filter(periods, "arrival_year", "arrival_month"))

@@ -156,3 +156,15 @@ def test_stable_key_keeps_null_apart_from_empty_string(spark):
     df = spark.createDataFrame([Row(a=None, b="x"), Row(a="", b="x"), Row(a="x", b=None), Row(a="x", b="")])
     keys = [r.k for r in df.select(arrival_key(["a", "b"]).alias("k")).collect()]
     assert len(set(keys)) == 4
+
+
+def test_fact_options_modes_and_unknown_visa_label(spark):
+    states = dimensions.build_states(demographics_rows(spark, CITIES))
+    raw = raw_rows(spark, RAW)
+    sea_too = facts.arrival_rows(raw, states, modes=(1, 2), unknown_visa="Other").collect()
+    # Record 8 (sea) now counts; records 4, 5 and 6 carry codes 3, NULL and 9.
+    assert len(sea_too) == 7
+    assert sorted({r.visa_categories for r in sea_too}) == ["Business", "Other", "Pleasure"]
+    everyone = dimensions.build_states(demographics_rows(spark, CITIES), city_row=None)
+    texas = facts.arrival_rows(raw, everyone).where("state = 'TX'").count()
+    assert texas == 1  # Texas has no White row, so only the all-cities states keep it

@@ -102,6 +102,18 @@ def test_refresh_replaces_only_chosen_months(spark, sf001, tmp_out):
     assert facts.next_person_id(spark, path, scan_if_missing=False) > top
 
 
+def test_refresh_refuses_a_fact_without_month_folders(spark, sf001, tmp_out):
+    from arrivals_mart.operators.dimensions import build_states
+
+    arrivals = tables.read_arrivals(spark, sf001)
+    states = build_states(tables.read_demographics(spark, sf001))
+    path = f"{tmp_out}/fact"
+    facts.write_arrivals_fact(facts.arrival_rows(arrivals, states), path)
+    assert facts.fact_layout(spark, path) == ["state", "arrival_month"]
+    with pytest.raises(ValueError, match="arrival_year, arrival_month first"):
+        warehouse.refresh_arrival_months(spark, arrivals, states, path, [(2016, 4)])
+
+
 REVISION_COLUMNS = ["cicid", "source_file", "dtadfile", "depdate"]
 
 
