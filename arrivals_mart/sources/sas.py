@@ -1,11 +1,15 @@
 """Convert a tree of SAS files (SAS7BDAT or XPORT) into JSON Lines.
 
 Spark has no SAS reader, so the files are listed with the `binaryFile` source
-(only paths and sizes; the content column is never read) and each file is
-read on an executor by `pandas.read_sas` in chunks, inside `mapInPandas`.
-Memory per task is one chunk, whatever the file size. A SAS file cannot be
-split, so parallelism is one task per file; the listing is range-partitioned
-by path so that every file gets its own task.
+(only paths and sizes; the content column is never read) and read on the
+executors by `pandas.read_sas` in chunks, inside `mapInPandas`. Memory per
+task is one chunk, whatever the file size.
+
+XPORT rows are fixed-width, so a large XPORT file is cut into row ranges of
+about `split_bytes` each, read by separate tasks that seek to their first
+row. A SAS7BDAT file can only be read front to back with pandas, so it is one
+task. The list of (file, range) pieces is range-partitioned so that every
+piece gets its own task.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from arrivals_mart.functions.columns import SAS_EPOCH
 from arrivals_mart.sources.json_lines import read_arrival_json, write_arrival_json
 
 DEFAULT_CHUNK_ROWS = 100_000
+# Target bytes of one XPORT piece read by one task.
+DEFAULT_SPLIT_BYTES = 256 * 1024 * 1024
 # pandas reads an IBM-format zero as 16**-65, the smallest IBM magnitude; no real value sits there.
 IBM_ZERO_AS_READ = 16.0**-65
 
@@ -35,7 +41,7 @@ def list_sas_files(spark: SparkSession, root: str, pattern: str = "*.sas7bdat")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
         .load(root)
-        .select("path")
+        .select("path", "length")
     )
     name = F.regexp_extract(F.regexp_extract("path", r"([^/]+)$", 1), r"^([^.]*)", 1)
     return files.withColumn("source_file", name)
@@ -93,12 +99,32 @@ def _chunk_reader(
             out[field.name] = col
         return pd.DataFrame(out)
 
+    def xport_piece(handle, part: int, parts: int) -> Iterator[pd.DataFrame]:
+        reader = pd.read_sas(handle, format="xport", encoding=encoding, iterator=True)
+        per = -(-reader.nobs // parts)
+        start, end = part * per, min(reader.nobs, (part + 1) * per)
+        if start >= end:
+            return
+        # Records are fixed-width: jump straight to this piece's first row.
+        handle.seek(reader.record_start + start * reader.record_length)
+        reader._lines_read = start
+        while start < end:
+            take = min(chunk_rows, end - start)
+            yield reader.read(take)
+            start += take
+
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, source_file in zip(batch["path"], batch["source_file"]):
+            for path, source_file, part, parts in zip(
+                batch["path"], batch["source_file"], batch["part"], batch["parts"]
+            ):
+                fmt = sas_format or format_of(path)
                 with open_file(path) as handle:
-                    fmt = sas_format or format_of(path)
-                    for chunk in pd.read_sas(handle, format=fmt, encoding=encoding, chunksize=chunk_rows):
+                    if fmt == "xport":
+                        chunks = xport_piece(handle, int(part), int(parts))
+                    else:
+                        chunks = pd.read_sas(handle, format=fmt, encoding=encoding, chunksize=chunk_rows)
+                    for chunk in chunks:
                         yield conform(chunk, source_file)
 
     return convert
@@ -110,15 +136,23 @@ def read_sas_files(
     sas_format: str | None = None,
     encoding: str = "latin-1",
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    split_bytes: int = DEFAULT_SPLIT_BYTES,
 ) -> DataFrame:
-    """Rows of every listed file (`path`, `source_file`) in the columns of `schema`.
+    """Rows of every listed file (`path`, `length`, `source_file`) in the columns of `schema`.
 
     Character values are decoded with `encoding` and lose SAS's trailing blanks;
     an empty character value and a SAS missing number read as NULL. The format
     is taken from the file extension (`.xpt` is XPORT) unless `sas_format` is given.
     """
-    n_files = files.count()
-    one_per_task = files.repartitionByRange(max(n_files, 1), "path")
+    is_xport = F.lit(sas_format == "xport") if sas_format else F.lower(F.col("path")).rlike(r"\.(xpt|xport)$")
+    parts = F.when(is_xport, F.greatest(F.lit(1), F.ceil(F.col("length") / F.lit(split_bytes)))).otherwise(1)
+    pieces = files.withColumn("parts", parts.cast("int")).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    )
+    n_pieces = pieces.count()
+    one_per_task = pieces.select("path", "source_file", "part", "parts").repartitionByRange(
+        max(n_pieces, 1), "path", "part"
+    )
     return one_per_task.mapInPandas(_chunk_reader(schema, sas_format, encoding, chunk_rows), schema)
 
 
@@ -130,6 +164,7 @@ def convert_sas(
     schema: T.StructType = schemas.RAW_ARRIVALS,
     sas_format: str | None = None,
     encoding: str = "latin-1",
+    split_bytes: int = DEFAULT_SPLIT_BYTES,
 ) -> DataFrame:
     """Convert every SAS file under `source_root` into JSON Lines under `target_root`.
 
@@ -140,5 +175,5 @@ def convert_sas(
     files = list_sas_files(spark, source_root, pattern)
     if files.limit(1).count() == 0:
         raise FileNotFoundError(f"no file matching {pattern} under {source_root}")
-    write_arrival_json(read_sas_files(files, schema, sas_format, encoding), target_root)
+    write_arrival_json(read_sas_files(files, schema, sas_format, encoding, split_bytes=split_bytes), target_root)
     return read_arrival_json(spark, target_root, schema)
