@@ -21,6 +21,7 @@ def demographics_rows(spark, rows):
     return spark.createDataFrame(full, schemas.CITY_DEMOGRAPHICS)
 
 
+# Cities and counts made up for the test.
 CITIES = [
     ("Alder", "California", 100, 110, 210, 20, "CA", "White", 120),
     ("Alder", "California", 100, 110, 210, 20, "CA", "Asian", 50),
@@ -95,7 +96,7 @@ def raw_rows(spark, rows):
     return spark.createDataFrame(full, schemas.RAW_ARRIVALS)
 
 
-# Day 20454 is 2016-01-01, 20513 is 2016-02-29 and 20545 is 2016-04-01.
+# Arrival records made up for the test. Day 20454 is 2016-01-01, 20513 is 2016-02-29 and 20545 is 2016-04-01.
 RAW = [
     (1, 2016.0, 4.0, "CA", 1.0, 20545.0, 20552.0, 30.0, 1.0, "F"),
     (2, 2016.0, 4.0, "CA", 1.0, 20545.0, 20552.0, 30.0, 1.0, "F"),

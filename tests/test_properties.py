@@ -14,6 +14,7 @@ from arrivals_mart import schemas
 from arrivals_mart.operators import facts
 from arrivals_mart.plans import monthly
 
+# States made up for the test, one name with a trailing space.
 STATES = [("Florida", "FL"), ("New York", "NY"), ("New York ", "NY"), ("Hawaii", "HI")]
 EPOCH = dt.date(1960, 1, 1)
 

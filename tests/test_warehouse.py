@@ -122,6 +122,7 @@ def _records(spark, rows):
     return spark.createDataFrame(full, schemas.RAW_ARRIVALS)
 
 
+# Deliveries made up for the test: repeated, re-delivered and undated records.
 DELIVERIES = [
     (1, "i94_apr16_sub", "20160401", None),
     (1, "i94_apr16_sub_r1", "20160420", 20560.0),
