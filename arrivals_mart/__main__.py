@@ -10,6 +10,7 @@ Commands:
   reports   compute reports from a written warehouse and write them
   sql       run a SQL statement over a written warehouse (views immigration_data,
             us_states, temperature_us_states) and write its result
+  stream    keep the fact (or the monthly totals) current from a folder of arrival files
   list      print the job names
 """
 
@@ -78,6 +79,16 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--out", required=True)
     sql.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
 
+    stream = sub.add_parser("stream", help="stream arrival files into the fact or the monthly totals")
+    stream.add_argument("target", choices=["fact", "monthly"])
+    stream.add_argument("--incoming", required=True, help="folder where arrival files land")
+    stream.add_argument("--demographics", required=True, help="city demographics Parquet table, for the states")
+    stream.add_argument("--out", required=True, help="fact folder or monthly totals table")
+    stream.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
+    stream.add_argument("--format", default="json", choices=["json", "parquet"], help="format of the arrival files")
+    stream.add_argument("--files-per-batch", type=int, default=1)
+    stream.add_argument("--every", default=None, help="trigger interval, e.g. '10 minutes'; default: process what is there and stop")
+
     sub.add_parser("list", help="print the job names")
     return parser
 
@@ -124,6 +135,19 @@ def main(argv: list[str] | None = None) -> int:
         from arrivals_mart.plans.reports import publish_reports
 
         print("\n".join(publish_reports(spark, args.warehouse, args.out, args.name)))
+    elif args.command == "stream":
+        from arrivals_mart import schemas
+        from arrivals_mart.sources.parquet_tables import read_table
+        from arrivals_mart.streaming import fact_stream, monthly_stream
+
+        states = build_states(read_table(spark, args.demographics, schemas.CITY_DEMOGRAPHICS))
+        incoming = fact_stream.arrival_file_stream(
+            spark, args.incoming, files_per_batch=args.files_per_batch, file_format=args.format
+        )
+        start = fact_stream.start_fact_stream if args.target == "fact" else monthly_stream.start_monthly_stream
+        query = start(incoming, states, args.out, args.checkpoint, available_now=args.every is None,
+                      processing_time=args.every)
+        query.awaitTermination()
     elif args.command in ("query", "sql"):
         if args.command == "sql":
             from arrivals_mart.plans.reports import Warehouse

@@ -35,3 +35,18 @@ def test_sql_over_a_written_warehouse(spark, data_dir, tmp_out):
 
     fact = jobs.fact_of(spark, raw)
     assert sum(got.values()) == fact.count()
+
+
+def test_stream_command_processes_what_is_there(spark, data_dir, tmp_out):
+    from arrivals_mart import jobs
+    from arrivals_mart.sources import tables
+    from tests.conftest import normalized
+
+    raw = os.path.join(data_dir, "sf0.001")
+    incoming = os.path.join(tmp_out, "incoming")
+    tables.read_arrivals(spark, raw).write.partitionBy("source_file").json(incoming)
+    out = os.path.join(tmp_out, "monthly")
+    args = ["stream", "monthly", "--incoming", incoming, "--demographics", os.path.join(raw, "city_demographics.parquet"),
+            "--out", out, "--checkpoint", os.path.join(tmp_out, "ck"), "--files-per-batch", "10"]
+    assert main(args) == 0
+    assert normalized(spark.read.parquet(out).collect()) == normalized(jobs.monthly_arrivals(spark, raw).collect())
