@@ -442,3 +442,8 @@ def repeat_visitors_by_state(spark: SparkSession, root: str) -> DataFrame:
 def stay_length_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Completed stays per state and length band, with the band's share of the state's stays."""
     return stays.stay_length_distribution(fact_of(spark, root))
+
+
+def arrivals_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted records per port of entry and recorded month, with the port's share of the month."""
+    return records.arrivals_by_port(tables.read_arrivals(spark, root), states_of(spark, root))

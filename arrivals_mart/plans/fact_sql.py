@@ -10,7 +10,7 @@ run the statement in DuckDB and compare it with the Spark result. The fact's
 from __future__ import annotations
 
 
-def _int(expr: str) -> str:
+def sql_int(expr: str) -> str:
     """Double to int as the Spark build does: truncated; NULL for NaN or out of range."""
     return (
         f"CASE WHEN isnan({expr}) OR {expr} >= 2147483648 OR {expr} <= -2147483649 "
@@ -57,12 +57,12 @@ def _fact_rows_sql(merge: bool) -> str:
 SELECT arrival_year, arrival_month, state, arrival_date, departure_date, age, visa_categories, gender,
        CAST(departure_date - arrival_date AS INTEGER) AS stayed_days
 FROM (
-  SELECT {_int("i94yr")} AS arrival_year,
-         {_int("i94mon")} AS arrival_month,
+  SELECT {sql_int("i94yr")} AS arrival_year,
+         {sql_int("i94mon")} AS arrival_month,
          i94addr AS state,
-         DATE '1960-01-01' + {_int("arrdate")} AS arrival_date,
-         DATE '1960-01-01' + {_int("depdate")} AS departure_date,
-         {_int("i94bir")} AS age,
+         DATE '1960-01-01' + {sql_int("arrdate")} AS arrival_date,
+         DATE '1960-01-01' + {sql_int("depdate")} AS departure_date,
+         {sql_int("i94bir")} AS age,
          CASE WHEN i94visa = 1 THEN 'Business' WHEN i94visa = 2 THEN 'Pleasure' ELSE 'Student' END
            AS visa_categories,
          gender

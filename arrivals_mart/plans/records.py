@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arrivals_mart.functions import safe_ratio
+from arrivals_mart.functions import safe_ratio, to_int
 from arrivals_mart.operators.facts import AIR, accepted_records
 from arrivals_mart.operators.joins import DEFAULT_BROADCAST_ROWS, keep_known_states, known_codes
-from arrivals_mart.plans.fact_sql import with_warehouse
+from arrivals_mart.plans.fact_sql import sql_int, with_warehouse
 from arrivals_mart.schemas import FACT_ATTRIBUTES
 from arrivals_mart.sources.parquet_tables import write_table
 
@@ -241,3 +241,32 @@ FROM (
 ) AS g
 """
 )
+
+
+def arrivals_by_port(raw: DataFrame, states: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Accepted records per port of entry and recorded year and month, with the
+    port's share of that month; the nearest the data comes to arrivals by city.
+
+    Records are counted before merging, as delivered; a NULL port, year or month
+    is its own group.
+    """
+    accepted = accepted_records(raw, states, max_broadcast_rows=max_broadcast_rows)
+    keyed = accepted.select(
+        "i94port", to_int("i94yr").alias("arrival_year"), to_int("i94mon").alias("arrival_month")
+    )
+    counts = keyed.groupBy("i94port", "arrival_year", "arrival_month").agg(F.count(F.lit(1)).alias("records"))
+    month = Window.partitionBy("arrival_year", "arrival_month")
+    return counts.withColumn("share", safe_ratio(F.col("records"), F.sum("records").over(month)))
+
+
+ARRIVALS_BY_PORT_SQL = with_warehouse(
+    f"""
+SELECT i94port, arrival_year, arrival_month, records,
+       CAST(records AS DOUBLE) / sum(records) OVER (PARTITION BY arrival_year, arrival_month) AS share
+FROM (
+  SELECT i94port, {sql_int("i94yr")} AS arrival_year, {sql_int("i94mon")} AS arrival_month,
+         CAST(count(*) AS BIGINT) AS records
+  FROM accepted GROUP BY 1, 2, 3
+) AS g
+"""
+)

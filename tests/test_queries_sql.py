@@ -64,6 +64,7 @@ CASES = {
     "repeat_visitors_by_state": records.REPEAT_VISITORS_BY_STATE_SQL,
     "stay_length_distribution": stays.STAY_LENGTH_DISTRIBUTION_SQL,
     "arrival_rate_by_city": temperature.ARRIVAL_RATE_BY_CITY_SQL,
+    "arrivals_by_port": records.ARRIVALS_BY_PORT_SQL,
 }
 
 # Jobs whose rows carry a person_id without a fixed value: compare the rest.
