@@ -56,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("--dst", required=True)
     convert.add_argument("--pattern", default="*.sas7bdat")
     convert.add_argument("--encoding", default="latin-1")
+    convert.add_argument("--output-format", default="json", choices=["json", "parquet"])
+    convert.add_argument("--compression", default=None, help="codec, e.g. gzip or zstd")
 
     refresh = sub.add_parser("refresh", help="rebuild chosen months of the fact")
     refresh.add_argument("--raw", required=True)
@@ -125,7 +127,10 @@ def main(argv: list[str] | None = None) -> int:
         )
         report.show(truncate=False)
     elif args.command == "convert":
-        written = sas.convert_sas(spark, args.src, args.dst, pattern=args.pattern, encoding=args.encoding)
+        written = sas.convert_sas(
+            spark, args.src, args.dst, pattern=args.pattern, encoding=args.encoding,
+            output_format=args.output_format, compression=args.compression,
+        )
         print(f"{written.count()} records written to {args.dst}")
     elif args.command == "refresh":
         states = build_states(tables.read_demographics(spark, args.raw))

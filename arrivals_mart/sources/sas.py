@@ -165,15 +165,28 @@ def convert_sas(
     sas_format: str | None = None,
     encoding: str = "latin-1",
     split_bytes: int = DEFAULT_SPLIT_BYTES,
+    output_format: str = "json",
+    compression: str | None = None,
 ) -> DataFrame:
-    """Convert every SAS file under `source_root` into JSON Lines under `target_root`.
+    """Convert every SAS file under `source_root` into JSON Lines (or Parquet) under `target_root`.
 
     One output folder per source file, `source_file=<name>`, where the name is
     the file name up to its first dot. Output is replaced on every run. Returns
-    the written records read back. Raises if no file matches.
+    the written records read back. Raises if no file matches. `compression`
+    names the codec (e.g. gzip for JSON, zstd for Parquet); Parquet output is
+    columnar and typed, so later scans read only the columns they use.
     """
     files = list_sas_files(spark, source_root, pattern)
     if files.limit(1).count() == 0:
         raise FileNotFoundError(f"no file matching {pattern} under {source_root}")
-    write_arrival_json(read_sas_files(files, schema, sas_format, encoding, split_bytes=split_bytes), target_root)
-    return read_arrival_json(spark, target_root, schema)
+    rows = read_sas_files(files, schema, sas_format, encoding, split_bytes=split_bytes)
+    if output_format == "json":
+        write_arrival_json(rows, target_root, compression=compression)
+        return read_arrival_json(spark, target_root, schema)
+    if output_format == "parquet":
+        writer = rows.write.mode("overwrite").partitionBy("source_file")
+        if compression:
+            writer = writer.option("compression", compression)
+        writer.parquet(target_root)
+        return spark.read.schema(schema).parquet(target_root).select(*schema.names)
+    raise ValueError("output_format must be 'json' or 'parquet'")
