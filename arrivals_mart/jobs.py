@@ -92,6 +92,11 @@ def stable_arrival_keys(spark: SparkSession, root: str) -> DataFrame:
     return facts.stable_arrival_rows(tables.read_arrivals(spark, root), states_of(spark, root))
 
 
+def star_schema_folder(spark: SparkSession, root: str) -> str:
+    """The output root `build_star_schema` writes the warehouse of `root` to."""
+    return _folder(spark, "star_schema", root)
+
+
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Build, write and gate the whole star schema; returns the quality report."""
     return warehouse.build_star_schema(
@@ -99,7 +104,7 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
         tables.read_arrivals(spark, root),
         tables.read_demographics(spark, root),
         tables.read_temperatures(spark, root),
-        _folder(spark, "star_schema", root),
+        star_schema_folder(spark, root),
     )
 
 
