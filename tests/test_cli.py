@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from arrivals_mart.__main__ import main
 
 
@@ -50,3 +52,36 @@ def test_stream_command_processes_what_is_there(spark, data_dir, tmp_out):
             "--out", out, "--checkpoint", os.path.join(tmp_out, "ck"), "--files-per-batch", "10"]
     assert main(args) == 0
     assert normalized(spark.read.parquet(out).collect()) == normalized(jobs.monthly_arrivals(spark, raw).collect())
+
+
+def test_load_builds_the_same_warehouse_from_delivered_files(spark, data_dir, tmp_out):
+    from arrivals_mart import schemas
+    from arrivals_mart.sources import tables
+
+    raw = os.path.join(data_dir, "sf0.001")
+    arrivals_json = os.path.join(tmp_out, "immigration-data")
+    tables.read_arrivals(spark, raw).write.partitionBy("source_file").json(arrivals_json)
+    demo_csv = os.path.join(tmp_out, "demographics")
+    headers = schemas.DEMOGRAPHICS_HEADERS
+    (
+        tables.read_demographics(spark, raw)
+        .select(*[F.col(c).alias(headers[c]) for c in reversed(list(headers))])
+        .write.option("header", True).option("sep", ";")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(demo_csv)
+    )
+    temps_csv = os.path.join(tmp_out, "temperatures")
+    tables.read_temperatures(spark, raw).write.option("header", True).csv(temps_csv)
+
+    loaded, built = os.path.join(tmp_out, "loaded"), os.path.join(tmp_out, "built")
+    assert main(["load", "--arrivals-json", arrivals_json, "--demographics-csv", demo_csv,
+                 "--temperatures-csv", temps_csv, "--out", loaded]) == 0
+    assert main(["build", "--raw", raw, "--out", built]) == 0
+    for table in ("fact_tables/immigration_data.parquet", "dimension_tables/us_states.parquet",
+                  "dimension_tables/temperature_us_states.parquet"):
+        a = spark.read.parquet(os.path.join(loaded, table))
+        b = spark.read.parquet(os.path.join(built, table))
+        drop = [c for c in ("person_id",) if c in a.columns]
+        assert a.drop(*drop).exceptAll(b.drop(*drop)).count() == 0
+        assert a.count() == b.count()
+
