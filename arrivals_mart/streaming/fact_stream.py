@@ -25,8 +25,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from arrivals_mart import schemas
-from arrivals_mart.operators.facts import DEFAULT_FACT_PARTITIONS, decode_arrivals, destination_filter
+from arrivals_mart.operators.facts import (
+    DEFAULT_FACT_PARTITIONS,
+    decode_arrivals,
+    destination_filter,
+    write_fact_table,
+)
 from arrivals_mart.operators.joins import keep_known_states
+from arrivals_mart.sources.parquet_tables import read_arrivals_fact
 
 BATCH_COLUMN = "batch"
 # Bits of person_id left for ids within one batch; the rest number the batch.
@@ -123,3 +129,17 @@ def read_streamed_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     schema = T.StructType([*schemas.ARRIVALS_FACT.fields, T.StructField(BATCH_COLUMN, T.LongType())])
     table = spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(fact_path)
     return table.select(*schemas.ARRIVALS_FACT.names)
+
+
+def compact_streamed_fact(
+    spark: SparkSession, streamed_path: str, fact_path: str, partition_by: Sequence[str] = DEFAULT_FACT_PARTITIONS
+) -> DataFrame:
+    """Rewrite a streamed fact into the batch layout (`state=/arrival_month=`), keeping its ids.
+
+    Micro-batches leave one `batch=<id>` folder per batch under each partition;
+    compacting merges them into a few files per partition. Run it on a copy
+    that no stream is writing to, into a different folder. Returns the compacted
+    fact read back.
+    """
+    write_fact_table(read_streamed_fact(spark, streamed_path), fact_path, partition_by)
+    return read_arrivals_fact(spark, fact_path)

@@ -46,6 +46,8 @@ def test_streams_match_batch_across_a_restart(spark, odd, tmp_out):
     assert streamed.where("person_id IS NULL").count() == 0
     monthly = monthly_stream.read_monthly_table(spark, table)
     assert normalized(monthly.collect()) == normalized(jobs.monthly_arrivals(spark, odd).collect())
+    compacted = fact_stream.compact_streamed_fact(spark, fact_path, f"{tmp_out}/compact")
+    assert normalized(compacted.collect()) == normalized(streamed.collect())
 
 
 def _positions_ok(values, picked, q, tol=0.01):
