@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from arrivals_mart.functions import safe_ratio
 from arrivals_mart.plans.fact_sql import with_warehouse
 
-# Sketch accuracy of percentile_approx: rank error at most n / ACCURACY.
-PERCENTILE_ACCURACY = 10_000
+# Sketch accuracy of percentile_approx: rank error at most n / ACCURACY (0.1% of n), a tenth of
+# the 1% a dashboard allows; higher accuracy only makes the per-state sketches larger.
+PERCENTILE_ACCURACY = 1_000
 
 
 def completed_stay():
