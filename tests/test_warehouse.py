@@ -176,3 +176,19 @@ def test_reports_from_the_written_warehouse_equal_the_direct_queries(spark, sf00
         direct = getattr(jobs, name)(spark, sf001)
         assert written.columns == direct.columns
         assert normalized(written.collect()) == normalized(direct.collect())
+
+
+def test_gate_logs_each_path_before_checking_it(spark, tmp_out, caplog):
+    import logging
+
+    present = f"{tmp_out}/present"
+    parquet_tables.write_table(spark.createDataFrame([("a", "A", 1, 1, 2, 0)], schemas.STATES), present)
+    checks = [TableCheck("first", present, schemas.STATES), TableCheck("second", f"{tmp_out}/gone", schemas.STATES)]
+    with caplog.at_level(logging.WARNING, logger="arrivals_mart.operators.quality"):
+        with pytest.raises(DataQualityError):
+            check_tables(spark, checks, "Loading dimension data failed")
+    messages = [r.getMessage() for r in caplog.records]
+    assert any(present in m for m in messages) and any(f"{tmp_out}/gone" in m for m in messages)
+    first = next(i for i, m in enumerate(messages) if present in m)
+    second = next(i for i, m in enumerate(messages) if f"{tmp_out}/gone" in m)
+    assert first < second
