@@ -85,3 +85,37 @@ def test_fact_and_monthly_match_brute_force(spark, rows):
     months = {(r.state, r.arrival_year, r.arrival_month): r.arrivals for r in monthly.monthly_arrivals(fact).collect()}
     assert months == dict(Counter((r[2], r[0], r[1]) for r in expected))
     assert sum(months.values()) == len(expected)
+
+
+def brute_force_reasons(rows):
+    codes = {c for _, c in STATES}
+    out = Counter()
+    for r in rows:
+        addr, mode = r[2], r[3]
+        if addr is None:
+            out["no_destination"] += 1
+        elif mode is None or mode != 1.0:
+            out["not_air"] += 1
+        elif addr not in codes:
+            out["unknown_state"] += 1
+        else:
+            out["accepted"] += 1
+    return dict(out)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(record, min_size=1, max_size=25).map(lambda rs: rs + rs[: len(rs) // 2]))
+def test_record_reports_match_brute_force(spark, rows):
+    from arrivals_mart.plans import records
+
+    raw = _raw_df(spark, rows).repartition(2)
+    states = _states_df(spark)
+    reasons = {r.reason: r.rows for r in records.rejection_counts(records.classify_records(raw, states)).collect()}
+    assert reasons == brute_force_reasons(rows)
+    collapse = {r.state: (r.raw_records, r.fact_rows, r.merged) for r in
+                records.duplicate_collapse_report(raw, states).collect()}
+    fact = brute_force_fact(rows)
+    accepted = Counter(r[2] for r in rows if r[2] is not None and r[3] == 1.0 and r[2] in {c for _, c in STATES})
+    expected = {s: (n, sum(1 for f in fact if f[2] == s), n - sum(1 for f in fact if f[2] == s))
+                for s, n in accepted.items()}
+    assert collapse == expected
