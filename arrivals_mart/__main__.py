@@ -44,6 +44,10 @@ def _parser() -> argparse.ArgumentParser:
     build = sub.add_parser("build", help="build, write and gate the star schema")
     build.add_argument("--raw", required=True, help="folder holding the three raw Parquet tables")
     build.add_argument("--out", required=True, help="output root of the warehouse")
+    build.add_argument(
+        "--refreshable", action="store_true",
+        help="lay the fact out as arrival_year=/arrival_month=/state= so single months can be refreshed",
+    )
 
     load = sub.add_parser("load", help="build the star schema from delivered files")
     load.add_argument("--arrivals-json", required=True)
@@ -109,12 +113,14 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"arrivals_mart {args.command}").getOrCreate()
     if args.command == "build":
+        layout = warehouse.REFRESHABLE_FACT_PARTITIONS if args.refreshable else warehouse.DEFAULT_FACT_PARTITIONS
         report = warehouse.build_star_schema(
             spark,
             tables.read_arrivals(spark, args.raw),
             tables.read_demographics(spark, args.raw),
             tables.read_temperatures(spark, args.raw),
             args.out,
+            fact_partitions=layout,
         )
         report.show(truncate=False)
     elif args.command == "load":

@@ -85,3 +85,19 @@ def test_load_builds_the_same_warehouse_from_delivered_files(spark, data_dir, tm
         assert a.drop(*drop).exceptAll(b.drop(*drop)).count() == 0
         assert a.count() == b.count()
 
+
+
+def test_refreshable_build_then_refresh(spark, data_dir, tmp_out):
+    from arrivals_mart.sources import parquet_tables
+
+    raw = os.path.join(data_dir, "sf0.001")
+    wh = os.path.join(tmp_out, "wh")
+    assert main(["build", "--raw", raw, "--out", wh, "--refreshable"]) == 0
+    fact = os.path.join(wh, "fact_tables", "immigration_data.parquet")
+    before = parquet_tables.read_arrivals_fact(spark, fact).drop("person_id").collect()
+    assert main(["refresh", "--raw", raw, "--fact", fact, "--period", "2016-04"]) == 0
+    after = parquet_tables.read_arrivals_fact(spark, fact)
+    from tests.conftest import normalized
+
+    assert normalized(after.drop("person_id").collect()) == normalized(before)
+    assert after.select("person_id").distinct().count() == after.count()
