@@ -6,7 +6,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -35,7 +36,7 @@ class TableCheck:
 
 
 def count_rows(spark: SparkSession, path: str, schema: T.StructType) -> int | None:
-    """Rows in a Parquet folder, or None if it cannot be read.
+    """Rows in a Parquet folder, or None if it is missing or cannot be read.
 
     The schema is declared, so a partitioned folder without data files counts 0
     instead of failing on schema inference. Spark answers the count from Parquet
@@ -43,7 +44,8 @@ def count_rows(spark: SparkSession, path: str, schema: T.StructType) -> int | No
     """
     try:
         return read_table(spark, path, schema).count()
-    except AnalysisException as exc:
+    except (AnalysisException, Py4JJavaError, PySparkException) as exc:
+        # A missing folder fails when the read is planned, a corrupt file when it runs.
         log.error("cannot read %s: %s", path, exc)
         return None
 

@@ -192,3 +192,13 @@ def test_gate_logs_each_path_before_checking_it(spark, tmp_out, caplog):
     first = next(i for i, m in enumerate(messages) if present in m)
     second = next(i for i, m in enumerate(messages) if f"{tmp_out}/gone" in m)
     assert first < second
+
+
+def test_gate_reports_a_corrupt_table_as_unreadable(spark, tmp_out):
+    corrupt = _local(f"{tmp_out}/corrupt")
+    os.makedirs(corrupt)
+    with open(os.path.join(corrupt, "part-0.parquet"), "wb") as f:
+        f.write(b"not parquet at all")  # made up for the test: a damaged data file
+    with pytest.raises(DataQualityError) as err:
+        check_tables(spark, [TableCheck("t", corrupt, schemas.STATES)], "Loading dimension data failed")
+    assert err.value.report == [("t", None, False)]
