@@ -72,3 +72,24 @@ def test_upsert_reads_only_touched_blocks(spark, sf001, tmp_out):
     touched = current.join(bounded_broadcast(incoming.select("cicid_block").distinct()), "cicid_block", "left_semi")
     assert "dynamicpruningexpression(cicid_block" in plan_of(touched)
     assert touched.select("cicid").distinct().count() == arrivals.where("cicid < 2000").select("cicid").distinct().count()
+
+
+def test_lookup_over_the_broadcast_bound_joins_by_shuffle_with_the_same_rows(spark, sf001):
+    from arrivals_mart.operators.dimensions import build_states
+    from arrivals_mart.operators.joins import keep_known_states
+    from arrivals_mart.sources import tables
+    from tests.conftest import normalized
+
+    raw = tables.read_arrivals(spark, sf001).select("cicid", "i94addr")
+    states = build_states(tables.read_demographics(spark, sf001))
+    small = keep_known_states(raw, "i94addr", states)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = keep_known_states(raw, "i94addr", states, max_rows=0)
+        plan = plan_of(large)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin LeftSemi" in plan
+        assert normalized(large.collect()) == normalized(small.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
