@@ -1,7 +1,7 @@
 """Rankings: most visited states and peak days, weeks and months.
 
 Global top-k is an aggregate followed by `orderBy(...).limit(k)`, which Spark
-runs as a distributed take-ordered (each task keeps its own k best, the driver
+runs as a distributed take-ordered (each task keeps its own k best, Spark's driver
 merges k rows per task). Ranks are numbered on those k rows only. Ties break
 on the key, so every ranking is total and repeatable.
 """
