@@ -101,3 +101,22 @@ def test_refreshable_build_then_refresh(spark, data_dir, tmp_out):
 
     assert normalized(after.drop("person_id").collect()) == normalized(before)
     assert after.select("person_id").distinct().count() == after.count()
+
+
+def test_stream_fact_from_parquet_files(spark, data_dir, tmp_out):
+    from arrivals_mart import jobs
+    from arrivals_mart.sources import tables
+    from arrivals_mart.streaming import fact_stream
+    from tests.conftest import normalized
+
+    raw = os.path.join(data_dir, "sf0.001")
+    incoming = os.path.join(tmp_out, "incoming")
+    tables.read_arrivals(spark, raw).write.partitionBy("source_file").parquet(incoming)
+    fact = os.path.join(tmp_out, "fact")
+    args = ["stream", "fact", "--incoming", incoming, "--demographics", os.path.join(raw, "city_demographics.parquet"),
+            "--out", fact, "--checkpoint", os.path.join(tmp_out, "ck"), "--format", "parquet", "--files-per-batch", "6"]
+    assert main(args) == 0
+    streamed = fact_stream.read_streamed_fact(spark, fact)
+    expected = jobs.fact_of(spark, raw)
+    assert normalized(streamed.drop("person_id").collect()) == normalized(expected.drop("person_id").collect())
+    assert streamed.select("person_id").distinct().count() == streamed.count()
