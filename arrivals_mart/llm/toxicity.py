@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
+import pandas as pd
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ SECOND_PERSON = frozenset(
     "you your yours yourself tu toi te ton ta tes vous votre vos du dich dir dein deine euch euer tú ti usted ustedes vosotros".split()
 )
 NEAR_WORDS = 5
+THRESHOLD = 0.3
 # Digits and signs that stand for letters in obfuscated words.
 _DISGUISED = str.maketrans("013457@$", "oieastas")
 _HIT, _PERSON, _CAPITALS, _OBFUSCATED = 1, 2, 4, 8
@@ -44,8 +46,11 @@ _HIT, _PERSON, _CAPITALS, _OBFUSCATED = 1, 2, 4, 8
 def _terms(text: Column) -> Column:
     """The distinct words of a text and their beginnings of four to six letters."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}{3,})"), 1))
-    starts = [F.transform(F.filter(words, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.substring(w, 1, n)) for n in (4, 5, 6)]
-    return F.array_distinct(F.concat(words, *starts))
+
+    def starts(size: int) -> Column:
+        return F.transform(F.filter(words, lambda w: F.length(w) > size), lambda w: F.substring(w, 1, size))
+
+    return F.array_distinct(F.concat(words, *map(starts, (4, 5, 6))))
 
 
 def learn_lexicon(texts: DataFrame, size: int = 5000) -> list[str]:
@@ -125,32 +130,47 @@ def features(text: str | None, marks: _Marks) -> list[float]:
     ]
 
 
-def _with_features(docs: DataFrame, lexicon: list[str], *kept: str) -> DataFrame:
-    """`kept` columns and the features of `text` in place of it."""
+def _with_features(docs: DataFrame, lexicon: list[str]) -> DataFrame:
+    """`docs` with the features of `text` as a vector."""
     terms = frozenset(lexicon)
-    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("array<double>")
+    def extract(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         marks = _Marks(terms)
-        for batch in batches:
-            values = pa.array([features(t, marks) for t in batch.column("text").to_pylist()], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), values], [*kept, "features"])
+        for texts in parts:
+            yield pd.Series([features(t, marks) for t in texts])
+
+    return docs.withColumn("features", array_to_vector(extract(F.col("text").cast("string"))))
+
+
+def _margin() -> Column:
+    return vector_to_array("rawPrediction")[1].alias("margin")
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A fitted scorer. Without trees, every text scores `constant`."""
+
+    lexicon: list[str]
+    trees: GBTClassificationModel | None = None
+    curve: IsotonicRegressionModel | None = None
+    constant: float = 0.0
 
-    extracted = docs.select(*kept, "text").mapInArrow(extract, f"{fields}, features array<double>")
-    return extracted.withColumn("features", array_to_vector("features"))
+    def score(self, docs: DataFrame) -> DataFrame:
+        """`docs` with its columns and `score`, from `text` alone."""
+        if self.trees is None:
+            return docs.withColumn("score", F.lit(self.constant))
+        margins = self.trees.transform(_with_features(docs, self.lexicon)).select(*docs.columns, _margin())
+        return self.curve.transform(margins).drop("margin")
 
 
-def score_toxicity(
-    docs: DataFrame, labels: DataFrame, training_rows: int = 12_000, threshold: float = 0.3
-) -> DataFrame:
-    """Score every text of `docs`, learning from `labels` (doc_id, toxic 0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = 12_000) -> ToxicityModel:
+    """Learn from `docs` that `labels` (doc_id, toxic 0 or 1) covers.
 
     The model is fitted on a sample of about `training_rows` labelled documents, drawn by a hash of
-    their ids; three quarters fit the trees and the rest calibrates them. Returns one row per row of
-    `docs`: doc_id, score (calibrated probability, 0 to 1) and predicted (1 if score is at least
-    `threshold`). Null and empty texts are scored by their zero features. Labels that are null, or
+    their ids; three quarters fit the trees and the rest calibrates them. Labels that are null, or
     whose document is missing, are ignored. If the labels hold only one class, every score is that
-    class; without any labels every score is 0. Only `text` is used to score a document.
+    class; without any labels every score is 0.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -161,19 +181,34 @@ def score_toxicity(
     sample = known.where(draw < int(share * (1 << 20)))
     # At most about training_rows small rows, so the broadcast stays under a megabyte.
     train = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "toxic").checkpoint()
-    seen = {r.toxic for r in train.select("toxic").distinct().collect()}
-    if len(seen) < 2:
-        constant = float(next(iter(seen), 0))
-        return texts.select("doc_id", F.lit(constant).alias("score"), F.lit(int(constant >= threshold)).alias("predicted"))
+    calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
+    classes = {(r.calibrates, r.toxic) for r in train.select(calibrates.alias("calibrates"), "toxic").distinct().collect()}
+    if len({toxic for _, toxic in classes}) < 2:
+        return ToxicityModel([], constant=float(next((toxic for _, toxic in classes), 0)))
+    if len(classes) < 4:  # too few rows to set some aside
+        calibrates = F.lit(True)
 
     lexicon = learn_lexicon(train)
-    rows = _with_features(train, lexicon, "doc_id", "toxic").checkpoint()
-    calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
-    trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, seed=1, minInstancesPerNode=5)
-    model = trees.fit(rows.where(~calibrates))
-    margin = vector_to_array("rawPrediction")[1].alias("margin")
-    curve = IsotonicRegression(labelCol="toxic", featuresCol="margin", predictionCol="score").fit(
-        model.transform(rows.where(calibrates)).select("toxic", margin)
-    )
-    scored = curve.transform(model.transform(_with_features(texts, lexicon, "doc_id")).select("doc_id", margin))
+    rows = _with_features(train, lexicon).checkpoint()
+    fits = rows if len(classes) < 4 else rows.where(~calibrates)
+    trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, seed=1, minInstancesPerNode=5).fit(fits)
+    margins = trees.transform(rows.where(calibrates)).select("toxic", _margin())
+    curve = IsotonicRegression(labelCol="toxic", featuresCol="margin", predictionCol="score").fit(margins)
+    return ToxicityModel(lexicon, trees, curve)
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Score every text of `docs` after learning from `labels`.
+
+    Returns one row per row of `docs`: doc_id, score (calibrated probability, 0 to 1) and predicted
+    (1 if score is at least `threshold`). Null and empty texts are scored by their zero features.
+    """
+    scored = fit_toxicity(docs, labels).score(docs.select("doc_id", "text"))
     return scored.select("doc_id", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows and columns of `docs` whose score is below `threshold`."""
+    packed = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    scored = fit_toxicity(docs, labels).score(packed)
+    return scored.where(F.col("score") < threshold).select("row.*")
