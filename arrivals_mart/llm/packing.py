@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from arrivals_mart.llm.token_ids import encoder
 
-GROUP_IDS = 1 << 22
+GROUP_IDS = 1 << 21
 _PIECES = pa.schema(
     [
         ("doc_id", pa.int64()),

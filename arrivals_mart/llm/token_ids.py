@@ -29,11 +29,14 @@ def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") ->
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
         return f.read()
 
+# Texts are encoded in runs of about this length, which bounds the memory for their words.
+RUN_CHARACTERS = 12_000_000
+
 
 class WordReuseEncoder:
     """Encodes texts and keeps the ids of up to `max_words` words. Special tokens' strings are ordinary text."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 1_200_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -73,6 +76,18 @@ class WordReuseEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one row, as unsigned 32-bit integers, and where each text's ids start (and the last end)."""
+        runs, characters = [[]], 0
+        for text in texts:
+            if characters > RUN_CHARACTERS:
+                runs.append([])
+                characters = 0
+            runs[-1].append(text)
+            characters += len(text)
+        ids, starts = zip(*map(self._encode_run, runs), strict=True)
+        before = np.cumsum([0, *map(len, ids)])
+        return np.concatenate(ids), np.concatenate([[0], *(s[1:] + b for s, b in zip(starts, before, strict=False))])
+
+    def _encode_run(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         firsts, rests = [], []
         for text in texts:
             # Single spaces and line ends between words, or anything else.
