@@ -23,7 +23,7 @@ import numpy as np
 
 MAGIC = b"TANS"
 VERSION = 1
-LANES = 128
+LANES = 256
 BLOCK_IDS = 1 << 16
 _HEAD = struct.Struct("<4sIIIIQII")
 _POINT = np.dtype([("first", "<u8"), ("words", "<u4"), ("crc", "<u4")])
@@ -47,10 +47,21 @@ def scaled_frequencies(counts: np.ndarray, bits: int) -> np.ndarray:
     return freq
 
 
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids in order, each id's place among them, and their counts."""
+    if len(ids) and ids.max() < 1 << 20:  # a table over the vocabulary is quicker than sorting
+        counts = np.bincount(ids)
+        symbols = np.flatnonzero(counts)
+        places = np.zeros(len(counts), np.int32)
+        places[symbols] = np.arange(len(symbols))
+        return symbols, places[ids], counts[symbols]
+    return np.unique(ids, return_inverse=True, return_counts=True)
+
+
 def encode(ids: np.ndarray) -> bytes:
     """A segment holding `ids` (unsigned 32-bit), which may be empty."""
     ids = np.ascontiguousarray(ids, "<u4")
-    symbols, code, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    symbols, code, counts = _distinct(ids)
     n = len(ids)
     blocks = -(-n // BLOCK_IDS)
     bits = max(16, len(symbols).bit_length() + 3)
@@ -60,7 +71,7 @@ def encode(ids: np.ndarray) -> bytes:
     # The last block is filled up with the most frequent id, which the decoder leaves out again.
     tail_steps = -(-(n - (blocks - 1) * BLOCK_IDS) // LANES)
     steps = BLOCK_IDS // LANES if blocks > 1 else tail_steps
-    grid = np.full(blocks * steps * LANES, np.argmax(freq), np.int64)
+    grid = np.full(blocks * steps * LANES, np.argmax(freq), np.int32)
     grid[:n] = code
     grid = np.ascontiguousarray(grid.reshape(blocks, steps, LANES).transpose(1, 0, 2))
     freq = freq.astype(np.uint64)

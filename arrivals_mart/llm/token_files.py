@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from arrivals_mart.llm import static_ans
 from arrivals_mart.llm.token_ids import encoder
 
-SEGMENT_IDS = 1 << 21
+SEGMENT_IDS = 1 << 20
 _SEGMENTS = pa.schema(
     [
         ("part", pa.int32()),

@@ -36,7 +36,7 @@ RUN_CHARACTERS = 12_000_000
 class WordReuseEncoder:
     """Encodes texts and keeps the ids of up to `max_words` words. Special tokens' strings are ordinary text."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 700_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
