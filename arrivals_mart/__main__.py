@@ -4,7 +4,6 @@
 Commands:
   build     build, write and gate the star schema from the raw Parquet tables
   load      build it from delivered files: JSON Lines arrivals and the two CSV sheets
-  convert   convert a folder tree of SAS files into JSON Lines
   refresh   rebuild chosen months of a month-partitioned fact
   query     run one job on the raw Parquet tables and write its result
   reports   compute reports from a written warehouse and write them
@@ -22,6 +21,10 @@ import sys
 
 from arrivals_mart import jobs
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+HDFS_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _job_names() -> list[str]:
     names = []
@@ -55,14 +58,6 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--temperatures-csv", required=True)
     load.add_argument("--out", required=True)
 
-    convert = sub.add_parser("convert", help="SAS files to JSON Lines")
-    convert.add_argument("--src", required=True)
-    convert.add_argument("--dst", required=True)
-    convert.add_argument("--pattern", default="*.sas7bdat")
-    convert.add_argument("--encoding", default="latin-1")
-    convert.add_argument("--output-format", default="json", choices=["json", "parquet"])
-    convert.add_argument("--compression", default=None, help="codec, e.g. gzip or zstd")
-
     refresh = sub.add_parser("refresh", help="rebuild chosen months of the fact")
     refresh.add_argument("--raw", required=True)
     refresh.add_argument("--fact", required=True, help="fact folder laid out arrival_year=/arrival_month=/state=")
@@ -109,9 +104,12 @@ def main(argv: list[str] | None = None) -> int:
 
     from arrivals_mart.operators.dimensions import build_states
     from arrivals_mart.plans import warehouse
-    from arrivals_mart.sources import csv_files, json_lines, sas, tables
+    from arrivals_mart.sources import csv_files, json_lines, tables
 
     spark = SparkSession.builder.appName(f"arrivals_mart {args.command}").getOrCreate()
+    if args.command == "stream" and spark.conf.get(STATE_STORE, HDFS_STORE) == HDFS_STORE:
+        # Streams remember every combination they have seen; RocksDB keeps that on disk, not in memory.
+        spark.conf.set(STATE_STORE, ROCKSDB_STORE)
     if args.command == "build":
         layout = warehouse.REFRESHABLE_FACT_PARTITIONS if args.refreshable else warehouse.DEFAULT_FACT_PARTITIONS
         report = warehouse.build_star_schema(
@@ -132,12 +130,6 @@ def main(argv: list[str] | None = None) -> int:
             args.out,
         )
         report.show(truncate=False)
-    elif args.command == "convert":
-        written = sas.convert_sas(
-            spark, args.src, args.dst, pattern=args.pattern, encoding=args.encoding,
-            output_format=args.output_format, compression=args.compression,
-        )
-        print(f"{written.count()} records written to {args.dst}")
     elif args.command == "refresh":
         states = build_states(tables.read_demographics(spark, args.raw))
         rows = warehouse.refresh_arrival_months(spark, tables.read_arrivals(spark, args.raw), states, args.fact, args.period)

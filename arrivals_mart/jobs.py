@@ -9,24 +9,22 @@ folder, and overwrite it on every run.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivals_mart import schemas
 from arrivals_mart.operators import dimensions, facts, revisions
 from arrivals_mart.operators.quality import DIMENSION_FAILURE, FACT_FAILURE, TableCheck, check_tables
-from arrivals_mart.plans import demographics, fact_sql, mix, monthly, peaks, records, stays, temperature, warehouse
+from arrivals_mart.plans import demographics, fact_sql, mix, monthly, peaks, records, stays, temperature, travel, warehouse
 from arrivals_mart.sources import json_lines, parquet_tables, tables
-from arrivals_mart.workspace import job_folder
+from arrivals_mart.workspace import input_name, job_folder
 
 GIVEN_STATES = ("FL", "NY", "HI")
 REFRESH_PERIODS = ((2016, 4), (2016, 7))
 
 
 def _folder(spark: SparkSession, job: str, root: str) -> str:
-    return job_folder(spark, job, os.path.basename(root.rstrip("/")) or "input")
+    return job_folder(spark, job, input_name(root))
 
 
 def states_of(spark: SparkSession, root: str) -> DataFrame:
@@ -385,12 +383,17 @@ def unmatched_temperature_states(spark: SparkSession, root: str) -> DataFrame:
 
 
 def arrival_rate_by_city(spark: SparkSession, root: str) -> DataFrame:
-    """Arrival rate and temperature per listed city and calendar month."""
-    return temperature.arrival_rate_by_city(
-        fact_of(spark, root), tables.read_demographics(spark, root), monthly_temperature_of(spark, root)
+    """Arrivals per 100,000 residents of each port city and month, with temperature and their correlation."""
+    return travel.arrival_rate_by_city(
+        arrivals_by_port_city(spark, root), tables.read_demographics(spark, root), monthly_temperature_of(spark, root)
     )
 
 
+def temperature_normals_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """How far 2012 lies from each region's 30-year normal, by calendar month."""
+    return temperature.temperature_normals_by_state(tables.read_temperatures(spark, root))
+
+
 def arrivals_per_capita(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals per 1,000 residents of the listed cities, per state code."""
     return demographics.arrivals_per_capita(fact_of(spark, root), states_of(spark, root))
@@ -452,3 +455,27 @@ def stay_length_distribution(spark: SparkSession, root: str) -> DataFrame:
 def arrivals_by_port(spark: SparkSession, root: str) -> DataFrame:
     """Accepted records per port of entry and recorded month, with the port's share of the month."""
     return records.arrivals_by_port(tables.read_arrivals(spark, root), states_of(spark, root))
+
+
+def arrivals_by_port_city(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per port city and recorded month, with the city's share of the month."""
+    return travel.arrivals_by_port_city(
+        tables.read_arrivals(spark, root), states_of(spark, root), tables.read_port_cities(spark, root)
+    )
+
+
+def entry_states_by_destination(spark: SparkSession, root: str) -> DataFrame:
+    """For each destination state, the states whose ports its travellers enter through."""
+    return travel.entry_states_by_destination(
+        tables.read_arrivals(spark, root), states_of(spark, root), tables.read_port_cities(spark, root)
+    )
+
+
+def travellers_present_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Travellers in each state on each day, with those arriving and departing."""
+    return travel.travellers_present_by_day(tables.read_arrivals(spark, root), states_of(spark, root))
+
+
+def repeat_visit_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Where returning travellers go next, with the time between visits."""
+    return travel.repeat_visit_flows(tables.read_arrivals(spark, root), states_of(spark, root))

@@ -154,7 +154,7 @@ def write_arrivals_fact(
         writer = writer.partitionBy(*keys)
     writer.parquet(path)
     top = obs.get["top"]
-    record_next_person_id(rows.sparkSession, path, 0 if top is None else top + 1, keys)
+    record_next_person_id(rows.sparkSession, path, 0 if top is None else top + 1, keys, replaced=mode == "overwrite")
 
 
 NEXT_ID_FOLDER = "_person_ids"
@@ -164,16 +164,18 @@ MARKER_SCHEMA = "next_person_id long, partition_by string"
 def _marker(spark: SparkSession, path: str):
     try:
         return spark.read.schema(MARKER_SCHEMA).json(f"{path.rstrip('/')}/{NEXT_ID_FOLDER}").first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def record_next_person_id(
-    spark: SparkSession, path: str, next_id: int, partition_by: Sequence[str] | None = None
+    spark: SparkSession, path: str, next_id: int, partition_by: Sequence[str] | None = None, replaced: bool = False
 ) -> None:
     """Keep the next free person_id of the fact at `path` (never lowering a larger one)
-    and its partition keys, in a one-row marker beside the data."""
-    row = _marker(spark, path)
+    and its partition keys, in a one-row marker beside the data. A `replaced` fact has no marker yet."""
+    row = None if replaced else _marker(spark, path)
     current = row[0] if row is not None and row[0] is not None else 0
     layout = ",".join(partition_by) if partition_by is not None else (row[1] if row is not None else None)
     value = max(current, int(next_id))
@@ -205,7 +207,9 @@ def next_person_id(spark: SparkSession, path: str, scan_if_missing: bool = True)
         top = spark.read.schema("person_id long").option("pathGlobFilter", "*.parquet").parquet(path).agg(
             F.max("person_id")
         ).first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0
     return 0 if top is None else top + 1
 

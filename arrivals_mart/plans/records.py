@@ -8,7 +8,7 @@ map-side partial step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrivals_mart.functions import safe_ratio, to_int
@@ -55,16 +55,11 @@ def quarantine_rejected(
     """Write every rejected raw record with its reason to `path` (partitioned by
     reason, replacing earlier output) and return the records per reason.
 
-    One pass over the raw records: an observation on the written DataFrame
-    counts every reason, accepted included, while the rejected rows are written.
+    The counts come from an aggregate of their own, so they stay right when tasks are run again.
     """
     classified = classify_records(raw, states, max_broadcast_rows)
-    obs = Observation("arrival_reasons")
-    observed = classified.observe(obs, *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REASONS])
-    write_table(observed.where(F.col("reason") != "accepted"), path, ["reason"])
-    counts = obs.get
-    rows = [(r, int(counts[r])) for r in REASONS if counts[r]]
-    return spark.createDataFrame(rows, "reason string, rows bigint")
+    write_table(classified.where(F.col("reason") != "accepted"), path, ["reason"])
+    return rejection_counts(classified)
 
 
 def duplicate_collapse_report(

@@ -290,60 +290,26 @@ SELECT State, CAST(count(*) AS BIGINT) AS readings FROM t WHERE state_code IS NU
 )
 
 
-def arrival_rate_by_city(fact: DataFrame, demographics: DataFrame, monthly_temp: DataFrame) -> DataFrame:
-    """Arrival rate and temperature per listed city and calendar month.
-
-    Neither the fact nor the demographics link an arrival to a city, so each
-    city carries its state's monthly arrivals (all years) apportioned by the
-    city's share of the state's listed population: `expected_arrivals` is the
-    state's arrivals times that share, and `arrivals_per_100k` (the same for
-    every city of a state) is arrivals per 100,000 listed residents. Each
-    distinct (city, state, state_code, total_population) counts once.
-    """
-    cities = demographics.select("city", "state", "state_code", "total_population").distinct()
-    state_pop = cities.groupBy(F.col("state_code").alias("_c_code")).agg(
-        F.sum("total_population").alias("_state_population")
-    )
-    per_month = (
-        fact.where(F.col("arrival_month").isNotNull())
-        .groupBy("state", "arrival_month")
-        .agg(F.count(F.lit(1)).alias("state_arrivals"))
-    )
-    with_temp = _with_temperature(per_month, monthly_temp, "arrival_month").withColumnRenamed("state", "_a_code")
-    joined = (
-        cities.join(state_pop, cities["state_code"] == state_pop["_c_code"])
-        .join(with_temp, F.col("state_code") == F.col("_a_code"))
-    )
-    share = safe_ratio(F.col("total_population"), F.col("_state_population"))
-    return joined.select(
-        "city",
-        "state",
-        "state_code",
-        "arrival_month",
-        F.col("total_population").alias("city_population"),
-        "state_arrivals",
-        share.alias("population_share"),
-        (F.col("state_arrivals") * share).alias("expected_arrivals"),
-        safe_ratio(F.col("state_arrivals") * 100000, F.col("_state_population")).alias("arrivals_per_100k"),
-        "temperature",
+def temperature_normals_by_state(readings: DataFrame) -> DataFrame:
+    """Per United States region and calendar month: the mean of 1981 to 2010, and how far 2012 lies from it."""
+    year = F.year("dt")
+    rows = readings.where((F.col("Country") == "United States") & (year.between(1981, 2010) | (year == 2012))).distinct()
+    usual, latest = (F.when(kept, F.col("AverageTemperature")) for kept in (year <= 2010, year == 2012))
+    return rows.groupBy("State", F.month("dt").alias("month")).agg(
+        F.avg(usual).alias("normal"),
+        F.count(usual).alias("normal_readings"),
+        F.avg(latest).alias("temperature_2012"),
+        (F.avg(latest) - F.avg(usual)).alias("anomaly"),
     )
 
-ARRIVAL_RATE_BY_CITY_SQL = with_warehouse(
-    """
-SELECT c.city, c.state, c.state_code, pm.arrival_month, c.total_population AS city_population,
-       pm.state_arrivals,
-       CASE WHEN sp.pop = 0 THEN NULL ELSE CAST(c.total_population AS DOUBLE) / sp.pop END AS population_share,
-       pm.state_arrivals * (CASE WHEN sp.pop = 0 THEN NULL ELSE CAST(c.total_population AS DOUBLE) / sp.pop END)
-         AS expected_arrivals,
-       CASE WHEN sp.pop = 0 THEN NULL ELSE CAST(pm.state_arrivals AS DOUBLE) * 100000 / sp.pop END
-         AS arrivals_per_100k,
-       mt.temperature
-FROM (SELECT DISTINCT city, state, state_code, total_population FROM city_demographics) AS c
-JOIN (SELECT state_code, CAST(sum(total_population) AS BIGINT) AS pop
-      FROM (SELECT DISTINCT city, state, state_code, total_population FROM city_demographics) AS d
-      GROUP BY state_code) AS sp ON sp.state_code = c.state_code
-JOIN (SELECT state, arrival_month, CAST(count(*) AS BIGINT) AS state_arrivals
-      FROM f WHERE arrival_month IS NOT NULL GROUP BY 1, 2) AS pm ON pm.state = c.state_code
-LEFT JOIN mt ON mt.state_code = pm.state AND mt.month = pm.arrival_month
+
+TEMPERATURE_NORMALS_BY_STATE_SQL = """
+SELECT State, CAST(month(dt) AS INTEGER) AS month,
+       avg(AverageTemperature) FILTER (year(dt) <= 2010) AS normal,
+       count(AverageTemperature) FILTER (year(dt) <= 2010) AS normal_readings,
+       avg(AverageTemperature) FILTER (year(dt) = 2012) AS temperature_2012,
+       avg(AverageTemperature) FILTER (year(dt) = 2012) - avg(AverageTemperature) FILTER (year(dt) <= 2010) AS anomaly
+FROM (SELECT DISTINCT * FROM state_temperatures) AS r
+WHERE Country = 'United States' AND (year(dt) BETWEEN 1981 AND 2010 OR year(dt) = 2012)
+GROUP BY 1, 2
 """
-)

@@ -54,6 +54,10 @@ WAREHOUSE_ARRIVAL_COLUMNS = [
 
 WAREHOUSE_ARRIVALS = T.StructType([RAW_ARRIVALS[name] for name in WAREHOUSE_ARRIVAL_COLUMNS])
 
+PORT_CITIES = T.StructType(
+    [T.StructField("port", T.StringType()), T.StructField("city", T.StringType()), T.StructField("state_code", T.StringType())]
+)
+
 CITY_DEMOGRAPHICS = T.StructType(
     [
         T.StructField("city", T.StringType()),

@@ -30,6 +30,9 @@ def _read_by_header(
         .option("sep", sep)
         .option("inferSchema", False)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
+        # A file whose header order differs from the first one's is an error, not swapped values.
+        .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

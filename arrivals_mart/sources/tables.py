@@ -26,3 +26,7 @@ def read_demographics(spark: SparkSession, root: str) -> DataFrame:
 
 def read_temperatures(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.STATE_TEMPERATURES).parquet(_path(root, "state_temperatures"))
+
+
+def read_port_cities(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(schemas.PORT_CITIES).parquet(_path(root, "port_cities"))

@@ -10,16 +10,16 @@ state store provider for large histories.
 Rows go out through `foreachBatch`, written under the fact folder as
 `state=/arrival_month=/batch=<id>/` with dynamic partition overwrite. A batch
 replayed after a restart rewrites exactly its own folders, so nothing is lost
-or written twice. `person_id` is `(batch_id << 44) + monotonically_increasing_id()`,
-with the batch held to at most 2**11 partitions, which keeps ids unique across
-batches and restarts.
+or written twice. Each batch starts numbering `person_id` at the next free id that the batch
+before it recorded, so ids are unique and a replayed batch starts at the same one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,16 +29,15 @@ from arrivals_mart.operators.facts import (
     DEFAULT_FACT_PARTITIONS,
     decode_arrivals,
     destination_filter,
+    with_person_id,
     write_fact_table,
 )
 from arrivals_mart.operators.joins import keep_known_states
 from arrivals_mart.sources.parquet_tables import read_arrivals_fact
 
 BATCH_COLUMN = "batch"
-# Bits of person_id left for ids within one batch; the rest number the batch.
-BATCH_ID_SHIFT = 44
-# Partition index bits used by monotonically_increasing_id: at most 2**11 partitions per batch.
-MAX_BATCH_PARTITIONS = 1 << (BATCH_ID_SHIFT - 33)
+# Beside the data, in a folder that Parquet readers skip: the next free person_id after each batch.
+BATCH_IDS_FOLDER = "_batch_ids"
 
 
 def arrival_file_stream(
@@ -64,15 +63,20 @@ def new_fact_attributes(stream: DataFrame, states: DataFrame) -> DataFrame:
     return accepted.select(*schemas.FACT_ATTRIBUTES).dropDuplicates(schemas.FACT_ATTRIBUTES)
 
 
-def batch_person_ids(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Add person_id unique across batches: the batch id in the high bits.
-
-    The batch is held to at most 2**11 partitions (a no-op below that), so the
-    partition index of `monotonically_increasing_id` stays under bit 44.
-    """
-    capped = batch.coalesce(MAX_BATCH_PARTITIONS)
-    base = F.lit(batch_id).cast("long") * F.lit(1 << BATCH_ID_SHIFT)
-    return capped.withColumn("person_id", base + F.monotonically_increasing_id())
+def first_person_id(spark: SparkSession, fact_path: str, batch_id: int) -> int:
+    """The first free person_id for a batch: what the latest batch before it recorded, or 0."""
+    folder = f"{fact_path.rstrip('/')}/{BATCH_IDS_FOLDER}"
+    for path in (f"{folder}/{BATCH_COLUMN}={batch_id - 1}", folder):
+        try:
+            recorded = spark.read.schema("batch_id long, next_id long").option("recursiveFileLookup", True).json(path)
+            top = recorded.where(F.col("batch_id") < batch_id).agg(F.max_by("next_id", "batch_id")).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        if top is not None:
+            return top
+    return 0
 
 
 def fact_batch_writer(fact_path: str, partition_by: Sequence[str]):
@@ -87,13 +91,22 @@ def fact_batch_writer(fact_path: str, partition_by: Sequence[str]):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         laid_out = batch.hint("rebalance", *partition_by) if partition_by else batch
-        rows = batch_person_ids(laid_out, batch_id).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        session = batch.sparkSession
+        first = first_person_id(session, fact_path, batch_id)
+        rows = with_person_id(laid_out, first).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        ids = Observation("batch_ids")
         (
-            rows.write.mode("overwrite")
+            rows.observe(ids, F.max("person_id").alias("top"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*keys)
             .parquet(fact_path)
         )
+        top = ids.get["top"]
+        following = session.createDataFrame([(batch_id, first if top is None else top + 1)], "batch_id long, next_id long")
+        following.coalesce(1).write.mode("overwrite").json(
+            f"{fact_path.rstrip('/')}/{BATCH_IDS_FOLDER}/{BATCH_COLUMN}={batch_id}"
+        )
 
     return write
 

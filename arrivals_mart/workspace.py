@@ -7,6 +7,7 @@ session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+def input_name(root: str) -> str:
+    """A folder name for what belongs to the input at `root`: its last part and a hash of the whole path."""
+    path = root.rstrip("/")
+    return f"{path.rpartition('/')[2] or 'input'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+
+
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's output under the shared root; the same parts give the same folder."""
     clean = [p.strip("/").replace("/", "_") for p in parts if p]

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from arrivals_mart.workspace import checkpoint_root
 
-RAW_TABLES = ("arrivals", "city_demographics", "state_temperatures")
+RAW_TABLES = ("arrivals", "city_demographics", "state_temperatures", "port_cities")
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 # Python workers of the local session import the package from the checkout.
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH")) if p)

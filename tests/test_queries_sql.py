@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from arrivals_mart import jobs
-from arrivals_mart.plans import demographics, fact_sql, mix, monthly, peaks, records, stays, temperature
+from arrivals_mart.plans import demographics, fact_sql, mix, monthly, peaks, records, stays, temperature, travel
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -63,8 +63,13 @@ CASES = {
     "visa_type_mix": records.VISA_TYPE_MIX_SQL,
     "repeat_visitors_by_state": records.REPEAT_VISITORS_BY_STATE_SQL,
     "stay_length_distribution": stays.STAY_LENGTH_DISTRIBUTION_SQL,
-    "arrival_rate_by_city": temperature.ARRIVAL_RATE_BY_CITY_SQL,
+    "arrival_rate_by_city": travel.ARRIVAL_RATE_BY_CITY_SQL,
     "arrivals_by_port": records.ARRIVALS_BY_PORT_SQL,
+    "arrivals_by_port_city": travel.ARRIVALS_BY_PORT_CITY_SQL,
+    "entry_states_by_destination": travel.ENTRY_STATES_BY_DESTINATION_SQL,
+    "travellers_present_by_day": travel.TRAVELLERS_PRESENT_BY_DAY_SQL,
+    "repeat_visit_flows": travel.REPEAT_VISIT_FLOWS_SQL,
+    "temperature_normals_by_state": temperature.TEMPERATURE_NORMALS_BY_STATE_SQL,
 }
 
 # Jobs whose rows carry a person_id without a fixed value: compare the rest.

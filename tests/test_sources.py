@@ -95,6 +95,36 @@ def test_demographics_csv_binds_by_header(spark, tmp_out):
     )
 
 
+def test_json_reader_finds_files_at_every_depth(spark, tmp_out):
+    for folder, state in (("i94_may", "NY"), ("2016/i94_apr", "CA"), ("2016/source_file=late file+1", "FL")):
+        os.makedirs(os.path.join(tmp_out, "deep", folder))
+        with open(os.path.join(tmp_out, "deep", folder, "part-0.json"), "w") as f:
+            f.write(f'{{"i94addr": "{state}"}}\n')
+    back = json_lines.read_arrival_json(spark, os.path.join(tmp_out, "deep"))
+    assert {(r.source_file, r.i94addr) for r in back.collect()} == {("i94_may", "NY"), ("i94_apr", "CA"), ("late file+1", "FL")}
+
+
+def test_json_round_trip_keeps_source_names(spark, tmp_out):
+    names = ["a b", "50%", "x+y", "q:1", None]  # made up for the test
+    df = _raw(spark, [{"cicid": i, "source_file": n} for i, n in enumerate(names)])
+    json_lines.write_arrival_json(df, f"{tmp_out}/names")
+    back = json_lines.read_arrival_json(spark, f"{tmp_out}/names", schemas.RAW_ARRIVALS)
+    assert {r.cicid: r.source_file for r in back.collect()} == dict(enumerate(names))
+
+
+def test_csv_keeps_doubled_quotes_and_rejects_a_second_header_order(spark, tmp_out):
+    os.makedirs(os.path.join(tmp_out, "temps"))
+    with open(os.path.join(tmp_out, "temps", "a.csv"), "w") as f:
+        f.write("dt,AverageTemperature,AverageTemperatureUncertainty,State,Country\n")
+        f.write('2012-04-01,13.5,0.2,"The ""Big"", State",United States\n')
+    row = csv_files.read_temperatures_csv(spark, os.path.join(tmp_out, "temps")).first()
+    assert (row.State, row.Country) == ('The "Big", State', "United States")
+    with open(os.path.join(tmp_out, "temps", "b.csv"), "w") as f:
+        f.write("dt,AverageTemperature,AverageTemperatureUncertainty,Country,State\n2012-04-01,1.0,0.2,United States,Ohio\n")
+    with pytest.raises(Exception, match="CSV header"):
+        csv_files.read_temperatures_csv(spark, os.path.join(tmp_out, "temps")).collect()
+
+
 def test_demographics_csv_missing_header_is_an_error(spark, tmp_out):
     path = os.path.join(tmp_out, "bad.csv")
     with open(path, "w") as f:

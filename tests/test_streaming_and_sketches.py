@@ -99,3 +99,12 @@ def test_replayed_batch_replaces_its_own_rows(spark, sf001, tmp_out):
     expected = rows.where("state = 'FL'").unionByName(rows)
     assert normalized(back.drop("person_id").collect()) == normalized(expected.collect())
     assert back.select("person_id").distinct().count() == back.count()
+
+
+def test_late_and_replayed_batches_number_rows_uniquely(spark, sf001, tmp_out):
+    rows = jobs.fact_of(spark, sf001).drop("person_id").where("state IN ('FL', 'HI')")
+    write = fact_stream.fact_batch_writer(f"{tmp_out}/late", ("state", "arrival_month"))
+    for batch_id in (524_287, 524_288, 524_288, 524_290):
+        write(rows, batch_id)
+    back = fact_stream.read_streamed_fact(spark, f"{tmp_out}/late")
+    assert back.select("person_id").distinct().count() == back.count() == 3 * rows.count()

@@ -202,3 +202,14 @@ def test_gate_reports_a_corrupt_table_as_unreadable(spark, tmp_out):
     with pytest.raises(DataQualityError) as err:
         check_tables(spark, [TableCheck("t", corrupt, schemas.STATES)], "Loading dimension data failed")
     assert err.value.report == [("t", None, False)]
+
+
+def test_rejection_report_without_rejected_or_any_records(spark, tmp_out):
+    from arrivals_mart.plans import records
+
+    states = spark.createDataFrame([("Florida", "FL")], "state string, state_code string")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.RAW_ARRIVALS.fields)
+    good = [tuple({"cicid": 1, "i94mode": 1.0, "i94addr": "FL"}.get(f.name) for f in schemas.RAW_ARRIVALS.fields)]
+    for rows, expected in ((good, [("accepted", 1)]), ([], [])):
+        report = records.quarantine_rejected(spark, spark.createDataFrame(rows, fields), states, f"{tmp_out}/rejected")
+        assert [tuple(r) for r in report.collect()] == expected
