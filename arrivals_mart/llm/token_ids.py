@@ -30,13 +30,13 @@ def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") ->
         return f.read()
 
 # Texts are encoded in runs of about this length, which bounds the memory for their words.
-RUN_CHARACTERS = 12_000_000
+RUN_CHARACTERS = 6_000_000
 
 
 class WordReuseEncoder:
     """Encodes texts and keeps the ids of up to `max_words` words. Special tokens' strings are ordinary text."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 600_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 350_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
