@@ -1,13 +1,14 @@
 """Document fingerprints by one-permutation MinHash.
 
 Every shingle of five words is hashed once. The hash's upper bits choose one of 128 bins, and each
-bin keeps its smallest hash. An empty bin takes the value of a filled one, chosen by an order of
-bins that is random but the same for all documents, so equal sets fill it alike. The low eight bits
-of each bin make up the fingerprint.
+bin keeps its smallest hash. An empty bin tries the others in a random order, the same for all
+documents, and takes the value of the first filled one, so equal sets fill it alike. The low eight
+bits of each bin make up the fingerprint.
 """
 
 from __future__ import annotations
 
+import random
 import uuid
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,25 +28,24 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     A text with fewer words than a shingle is one shingle; null, empty and blank texts are alike. The steps
     stand in projections of their own, so that each is computed once per row.
     """
-    w, h, f = (f"_{name}_{step}" for step in ("words", "hashes", "filled"))
+    w, h, b = (f"_{name}_{step}" for step in ("words", "hashes", "bins"))
     several = ", ".join(f"get({w}, i + {n})" for n in range(SHINGLE))
-    kept = df.columns
-    df = df.withColumn(w, words_of(F.col(text)))
-    df = df.select(
-        *kept,
-        F.expr(f"sort_array(transform(sequence(0, greatest(size({w}) - {SHINGLE}, 0)), i -> xxhash64({several})))").alias(h),
-    )
-    # Sorted hashes lie bin by bin, the smallest first.
+    hashes = f"transform(sequence(0, greatest(size({w}) - {SHINGLE}, 0)), i -> xxhash64({several}))"
+    # Each bin also gets the largest value that belongs there, which stands for an empty bin. Sorted values
+    # then lie bin by bin, the smallest first, and no bin is missing.
     shift = 64 - BIN_BITS
+    largest = (1 << shift) - 1
+    ends = F.array(*(F.lit((n << shift) + largest) for n in range(-BINS // 2, BINS // 2)))
     first = f"filter({h}, (x, i) -> i = 0 or shiftright(x, {shift}) != shiftright(get({h}, i - 1), {shift}))"
-    df = df.select(*kept, F.expr(f"transform({first}, x -> struct(shiftright(x, {shift}) as bin, x as value))").alias(f))
-    empty = f"array_except(sequence({-BINS // 2}L, {BINS // 2 - 1}L), transform({f}, x -> x.bin))"
-    donor = f"array_min(transform({f}, x -> struct(xxhash64(e, x.bin) as place, x.value as value))).value"
-    bins = f"sort_array(concat({f}, transform({empty}, e -> struct(e as bin, {donor} as value))))"
-    low = (1 << LOW_BITS) - 1
-    digits = LOW_BITS // 4
-    return df.select(
-        *kept, F.expr(f"lower(array_join(transform({bins}, x -> lpad(hex(x.value & {low}), {digits}, '0')), ''))").alias(name)
+    # An empty bin tries the others in an order of its own until one is filled.
+    tries = ", ".join(f"get({b}, i ^ {other})" for other in random.Random(0).sample(range(1, BINS), BINS - 1))
+    digits = f"lpad(hex(coalesce(x, {tries}, 0) & {(1 << LOW_BITS) - 1}), {LOW_BITS // 4}, '0')"
+    kept = df.columns
+    return (
+        df.withColumn(w, words_of(F.col(text)))
+        .select(*kept, F.sort_array(F.concat(ends, F.expr(hashes))).alias(h))
+        .select(*kept, F.expr(f"transform({first}, x -> nullif(x, x | {largest}))").alias(b))
+        .select(*kept, F.expr(f"lower(array_join(transform({b}, (x, i) -> {digits}), ''))").alias(name))
     )
 
 
@@ -54,11 +54,10 @@ def likeness(a: Column, b: Column) -> Column:
 
     Low bits of different hashes agree by chance once in 256 bins; the estimate corrects for that.
     """
-    digits = LOW_BITS // 4
-    at = F.sequence(F.lit(0), F.lit(BINS - 1))
-    same = F.filter(at, lambda i: F.substring(a, i * digits + 1, F.lit(digits)) == F.substring(b, i * digits + 1, F.lit(digits)))
+    bins = F.lit("." * (LOW_BITS // 4))
+    equal = F.zip_with(F.regexp_extract_all(a, bins, F.lit(0)), F.regexp_extract_all(b, bins, F.lit(0)), lambda x, y: x == y)
     chance = 1 / (1 << LOW_BITS)
-    return F.greatest(F.lit(0.0), (F.size(same) / BINS - chance) / (1 - chance))
+    return F.greatest(F.lit(0.0), (F.size(F.filter(equal, lambda same: same)) / BINS - chance) / (1 - chance))
 
 
 def with_next(df: DataFrame, order: str, *columns: str) -> DataFrame:
