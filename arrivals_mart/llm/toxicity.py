@@ -37,6 +37,8 @@ SECOND_PERSON = frozenset(
     "you your yours yourself tu toi te ton ta tes vous votre vos du dich dir dein deine euch euer tú ti usted ustedes vosotros".split()
 )
 NEAR_WORDS = 5
+# The training sample is bounded, so a few partitions hold it however many the documents have.
+TRAINING_PARTITIONS = 8
 THRESHOLD = 0.3
 # Digits and signs that stand for letters in obfuscated words.
 _DISGUISED = str.maketrans("013457@$", "oieastas")
@@ -180,7 +182,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = 12_000
     draw = F.pmod(F.xxhash64("labelled"), F.lit(1 << 20))
     sample = known.where(draw < int(share * (1 << 20)))
     # At most about training_rows small rows, so the broadcast stays under a megabyte.
-    train = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "toxic").checkpoint()
+    train = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "toxic")
+    train = train.repartition(TRAINING_PARTITIONS).checkpoint()
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
     classes = {(r.calibrates, r.toxic) for r in train.select(calibrates.alias("calibrates"), "toxic").distinct().collect()}
     if len({toxic for _, toxic in classes}) < 2:
