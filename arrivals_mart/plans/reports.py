@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from arrivals_mart import schemas
+from arrivals_mart.jobs import GIVEN_STATES
 from arrivals_mart.plans import demographics, mix, monthly, peaks, stays, temperature
 from arrivals_mart.plans.warehouse import WarehousePaths
 from arrivals_mart.sources.parquet_tables import read_arrivals_fact, read_table, write_table
@@ -44,21 +45,42 @@ class Warehouse:
 
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "monthly_arrivals": lambda w: monthly.monthly_arrivals(w.fact),
+    "monthly_arrivals_given_states": lambda w: monthly.monthly_arrivals(w.fact, GIVEN_STATES),
+    "cumulative_arrivals_by_state": lambda w: monthly.cumulative_arrivals(w.fact),
+    "arrival_month_mismatch_report": lambda w: monthly.arrival_month_mismatch(w.fact),
     "average_daily_traffic": lambda w: monthly.average_daily_traffic(w.fact),
     "average_age_by_month": lambda w: monthly.average_age_by_month(w.fact),
     "month_over_month_change": lambda w: monthly.month_over_month_change(w.fact),
     "state_share_of_month": lambda w: monthly.state_share_of_month(w.fact),
+    "visa_mix": lambda w: mix.visa_mix(w.fact),
+    "top_states_by_visa": lambda w: mix.top_states_by_visa(w.fact),
+    "arrivals_by_weekday": lambda w: mix.arrivals_by_weekday(w.fact),
     "visa_mix_by_state": lambda w: mix.visa_mix_by_state(w.fact),
     "visa_mix_by_month": lambda w: mix.visa_mix_by_month(w.fact),
     "gender_mix_by_state": lambda w: mix.gender_mix_by_state(w.fact),
     "age_distribution_by_state": lambda w: mix.age_distribution_by_state(w.fact),
     "average_stay_by_state_and_visa": lambda w: stays.average_stay_by_state_and_visa(w.fact),
+    "average_age_by_state_and_visa": lambda w: stays.average_age_by_state_and_visa(w.fact),
+    "completed_stay_rate": lambda w: stays.completed_stay_rate(w.fact),
+    "negative_stay_report": lambda w: stays.negative_stay_report(w.fact),
+    "approx_median_stay_by_state": lambda w: stays.approx_median_stay_by_state(w.fact),
+    "approx_age_quartiles_by_state": lambda w: stays.approx_age_quartiles_by_state(w.fact),
     "stay_length_distribution": lambda w: stays.stay_length_distribution(w.fact),
     "top_visited_states": lambda w: peaks.top_visited_states(w.fact, w.states),
+    "peak_arrival_months": lambda w: peaks.peak_periods(w.fact, "month", 3),
+    "peak_arrival_days": lambda w: peaks.peak_periods(w.fact, "day", 10),
     "peak_arrival_weeks": lambda w: peaks.peak_periods(w.fact, "week", 5),
     "peak_months_per_state": lambda w: peaks.peak_months_per_state(w.fact),
     "state_month_summary": lambda w: temperature.state_month_summary(w.fact, w.monthly_temperature),
     "temperature_vs_arrivals": lambda w: temperature.temperature_vs_arrivals(w.fact, w.monthly_temperature),
+    "temperature_vs_arrivals_by_gender": lambda w: temperature.temperature_vs_arrivals_by_gender(
+        w.fact, w.monthly_temperature
+    ),
+    "temperature_vs_population": lambda w: temperature.temperature_vs_population(w.states, w.temperatures),
+    "stay_vs_temperature": lambda w: temperature.stay_vs_temperature(w.fact, w.monthly_temperature),
+    "stay_temperature_correlation": lambda w: temperature.stay_temperature_correlation(
+        temperature.stay_vs_temperature(w.fact, w.monthly_temperature)
+    ),
     "arrival_rate_vs_temperature": lambda w: temperature.arrival_rate_vs_temperature(
         w.fact, w.states, w.monthly_temperature
     ),

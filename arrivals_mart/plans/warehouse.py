@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivals_mart import schemas
@@ -26,6 +27,7 @@ from arrivals_mart.operators.quality import (
     check_tables,
 )
 from arrivals_mart.sources.parquet_tables import read_arrivals_fact, read_table, write_table
+from arrivals_mart.workspace import job_folder
 
 # Partition layout of a fact that supports refreshing single months.
 REFRESHABLE_FACT_PARTITIONS = ("arrival_year", "arrival_month", "state")
@@ -128,10 +130,10 @@ def refresh_arrival_months(
     period's folder is overwritten as a whole, so a state left with no rows in a
     refreshed period keeps none, and other periods' files are not touched. New
     ids start at the folder's next free `person_id`, so ids stay unique across
-    the folder. The rebuilt rows are checkpointed once before the per-period
-    writes. The next free id comes from the marker the fact writers keep, so
-    no scan of the fact is needed. Returns the folder's rows of the refreshed
-    periods.
+    the folder. The rebuilt rows are staged once in the session's shared folder,
+    partitioned by period, so each period's write reads only its own rows. The
+    next free id comes from the marker the fact writers keep, so no scan of the
+    fact is needed. Returns the folder's rows of the refreshed periods.
     """
     periods = sorted({(int(y), int(m)) for y, m in periods})
     root = fact_path.rstrip("/")
@@ -144,13 +146,14 @@ def refresh_arrival_months(
     raw = arrivals.where(_raw_periods_filter(periods))
     rows = arrival_rows(raw, states).where(_periods_filter(periods, "arrival_year", "arrival_month"))
     rebuilt = with_person_id(rows.hint("rebalance", "arrival_year", "arrival_month", "state"), offset)
-    obs = Observation("refreshed_ids")
-    rebuilt = rebuilt.observe(obs, F.max("person_id").alias("top")).checkpoint(eager=True)
-    top = obs.get["top"]
+    staging = job_folder(spark, "refreshed_months", uuid.uuid4().hex)
+    rebuilt.write.partitionBy("arrival_year", "arrival_month").parquet(staging)
+    staged = spark.read.schema(rebuilt.schema).parquet(staging)
+    top = staged.agg(F.max("person_id")).first()[0]
     if top is not None:
         record_next_person_id(spark, root, top + 1)
     for y, m in periods:
-        part = rebuilt.where((F.col("arrival_year") == y) & (F.col("arrival_month") == m))
+        part = staged.where((F.col("arrival_year") == y) & (F.col("arrival_month") == m))
         (
             part.drop("arrival_year", "arrival_month")
             .write.mode("overwrite")

@@ -169,13 +169,15 @@ def test_reports_from_the_written_warehouse_equal_the_direct_queries(spark, sf00
         tables.read_temperatures(spark, sf001),
         f"{tmp_out}/wh",
     )
-    names = ["monthly_arrivals", "top_visited_states", "state_month_summary", "states_without_arrivals"]
-    assert reports.publish_reports(spark, f"{tmp_out}/wh", f"{tmp_out}/reports", names) == names
+    names = list(reports.REPORTS)
+    assert reports.publish_reports(spark, f"{tmp_out}/wh", f"{tmp_out}/reports") == names
     for name in names:
         written = spark.read.parquet(f"{tmp_out}/reports/{name}")
         direct = getattr(jobs, name)(spark, sf001)
         assert written.columns == direct.columns
-        assert normalized(written.collect()) == normalized(direct.collect())
+        # A sketch's quantiles depend on how rows are split; their groups and counts don't.
+        exact = written.columns[:2] if name.startswith("approx_") else written.columns
+        assert normalized(written.select(exact).collect()) == normalized(direct.select(exact).collect())
 
 
 def test_gate_logs_each_path_before_checking_it(spark, tmp_out, caplog):
