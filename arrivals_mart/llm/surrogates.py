@@ -32,8 +32,8 @@ PATTERN = "|".join(
         _NAME,
     )
 )
-# What any of the above needs to hold; most texts fail this quick test.
-_MAY_HOLD = rf"\d{{3}}|\d\.\d|@|{_TITLE} \p{{Lu}}"
+# Every match of the above holds one of these; most texts fail this quick test.
+_MAY_HOLD = rf"\d{{3}}|\d\.\d|@|\+\d|\d(?:[ -]?\d){{12}}|[0-9a-fA-F]{{32}}|{_TITLE} \p{{Lu}}"
 
 # Syllables that surrogate names are put together from, sixteen for each script.
 _SYLLABLES = {

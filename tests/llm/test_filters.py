@@ -85,6 +85,23 @@ def test_surrogates_keep_kind_format_and_identity(spark, odd_docs, no_docs):
     assert surrogates.replace_personal_data(no_docs, "key").count() == 0
 
 
+def test_each_kind_of_personal_data_is_found_alone(spark):
+    # Made up for the test.
+    alone = [
+        "ann@mail.org",
+        "ab1cd2ef" * 4,
+        "10.2.3.4",
+        "123-45-6789",
+        "555 123 4567",
+        "+49 30 12 34 56",
+        "41 11 11 11 11 11 11 11",
+        "Mr Smith",
+    ]
+    docs = spark.createDataFrame([(i, f"so {t} it is") for i, t in enumerate(alone)], "doc_id long, text string")
+    for r in surrogates.replace_personal_data(docs, "key").collect():
+        assert r.n_replaced == 1 and alone[r.doc_id] not in r.text
+
+
 def test_mixing_meets_the_repetition_limit_and_budgets(spark, odd_docs, no_docs):
     rows = [(i, "w " * 9 + str(i), "big" if i < 3000 else "small" if i < 3800 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
