@@ -23,7 +23,7 @@ _NAME = rf"(?<!\p{{L}}){_TITLE} \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
 PATTERN = "|".join(
     (
         r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",  # e-mail
-        r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])",  # secret
+        r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",  # secret
         r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",  # IPv4 address
         r"(?<![\p{L}\d])\d{3}-\d{2}-\d{4}(?!\d)",  # social security number
         r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)",  # telephone
@@ -89,7 +89,8 @@ def _nth(values: Column, digit: Column) -> Column:
 
 def _with_surrogates(values: DataFrame, key: str) -> DataFrame:
     """`values` (kind, value, draw) with a `surrogate` that depends on these and the key alone."""
-    mixed = F.sha2(F.concat_ws("\x1f", F.lit(key), "kind", "value", F.col("draw").cast("string")), 512)
+    seed = F.concat_ws("\x1f", F.lit(key), "kind", "value", F.col("draw").cast("string"))
+    mixed = F.sha2(seed, 512)
     rows = values.withColumn("_hex", mixed).withColumn("_digits", F.translate("_hex", "abcdef", "183746"))
     size = F.length("value")
     country = F.greatest(size - 10, F.lit(0))
@@ -113,10 +114,13 @@ def _with_surrogates(values: DataFrame, key: str) -> DataFrame:
         ending = F.when(F.col("kind") == "male", _ENDINGS[script]["male"]).when(F.col("kind") == "female", _ENDINGS[script]["female"])
         made = F.concat(F.array_join(parts, ""), ending.otherwise(_ENDINGS[script]["family"]))
         name = made if name is None else F.when(F.regexp_like("value", F.lit(r"\p{IsCyrillic}")), made).otherwise(name)
+    # A digest has 128 digits; a longer secret takes as many more as it needs.
+    more = F.transform(F.sequence(F.lit(1), F.ceil(size / 128).cast("int")), lambda i: F.sha2(F.concat_ws("\x1f", seed, i.cast("string")), 512))
+    digests = F.when(size > 128, F.concat("_hex", F.array_join(more, ""))).otherwise(F.col("_hex"))
     letters = F.translate("_hex", "0123456789", "ghijkmnpqr")
     surrogate = (
         F.when(F.col("kind") == "email", F.concat(F.substring(letters, 1, 10), F.lit("@"), F.substring(letters, 11, 4), F.lit(".example.com")))
-        .when(F.col("kind") == "secret", F.substring("_hex", F.lit(1), size))
+        .when(F.col("kind") == "secret", F.substring(digests, F.lit(1), size))
         .when(F.col("kind") == "address", F.concat_ws(".", head, byte(1), byte(3), byte(5)))
         .when(F.col("kind") == "social", F.concat(F.lit("9"), F.substring("_digits", 2, 8)))
         .when(F.col("kind") == "phone", F.concat(F.substring("value", F.lit(1), country), F.substring("_digits", F.lit(1), size - country)))

@@ -102,6 +102,14 @@ def test_each_kind_of_personal_data_is_found_alone(spark):
         assert r.n_replaced == 1 and alone[r.doc_id] not in r.text
 
 
+def test_long_secrets_are_replaced_whole(spark):
+    secrets = ["0a1b2c3d" * n for n in (16, 17, 50)]  # Made up for the test.
+    docs = spark.createDataFrame([(i, f"key {s}.") for i, s in enumerate(secrets)], "doc_id long, text string")
+    for r in surrogates.replace_personal_data(docs, "key").collect():
+        new = re.fullmatch(r"key ([0-9a-f]+)\.", r.text)[1]
+        assert len(new) == len(secrets[r.doc_id]) and "0a1b2c3d" not in new and new[:64] not in new[64:]
+
+
 def test_mixing_meets_the_repetition_limit_and_budgets(spark, odd_docs, no_docs):
     rows = [(i, "w " * 9 + str(i), "big" if i < 3000 else "small" if i < 3800 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
