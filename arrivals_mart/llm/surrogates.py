@@ -1,8 +1,9 @@
 """Replacement of personal data by keyed surrogates of the same kind.
 
 Found are e-mail addresses, telephone and card numbers, social security numbers, IPv4 addresses, long
-hexadecimal secrets, and names after a form of address. A value gets the same surrogate wherever it
-occurs in the corpus, in whatever format or case. A registry of all distinct values checks that
+hexadecimal secrets, and names after a form of address. Parts of such a name are also found where
+they stand alone in the same text. A value gets the same surrogate wherever it occurs in the corpus,
+in whatever format or case. A registry of all distinct values checks that
 no two share a surrogate and that no surrogate is another real value; those that do draw again.
 """
 
@@ -19,7 +20,12 @@ from arrivals_mart.workspace import checkpoint_root
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
 _TITLE = "(?:" + "|".join(sorted(MALE_TITLES + FEMALE_TITLES, key=len, reverse=True)) + r")\.?"
-_NAME = rf"(?<!\p{{L}}){_TITLE} \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+_WORD = r"(?:\p{L}['’])?\p{Lu}[\p{L}\p{M}]+"
+# One part of a name, such as McDonald, O'Brien or Smith-Jones, but not the next person's title.
+_PART = rf"(?!{_TITLE} ){_WORD}(?:['’-]{_WORD})*"
+# What may stand before a part: initials, and words such as "van der".
+_BEFORE = r"(?:(?:\p{Lu}(?:\.-?\p{Lu})*\.?|v[ao]n(?: de[mnr])?|de(?: l[ao]s?)?|del|della|di|da|dos|du|bin|ibn) )*"
+_NAME = rf"(?<!\p{{L}}){_TITLE} (?:zu[mr]? |vom |von und zu )?{_BEFORE}{_PART}(?: {_BEFORE}{_PART})*"
 PATTERN = "|".join(
     (
         r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",  # e-mail
@@ -33,7 +39,7 @@ PATTERN = "|".join(
     )
 )
 # Every match of the above holds one of these; most texts fail this quick test.
-_MAY_HOLD = rf"\d{{3}}|\d\.\d|@|\+\d|\d(?:[ -]?\d){{12}}|[0-9a-fA-F]{{32}}|{_TITLE} \p{{Lu}}"
+_MAY_HOLD = rf"\d{{3}}|\d\.\d|@|\+\d|\d(?:[ -]?\d){{12}}|[0-9a-fA-F]{{32}}|{_TITLE} \p{{L}}"
 
 # Syllables that surrogate names are put together from, sixteen for each script.
 _SYLLABLES = {
@@ -44,6 +50,8 @@ _ENDINGS = {
     "latin": {"male": "n", "female": "lia", "family": "ler"},
     "cyrillic": {"male": "н", "female": "лия", "family": "ленко"},
 }
+#: In the order in which they take precedence; the last is a name without a form of address.
+NAME_KINDS = ("family", "female", "male", "name")
 MOST_ROUNDS = 60
 
 
@@ -59,21 +67,38 @@ def _kind(found: Column) -> Column:
     )
 
 
+def _pattern(text: Column) -> Column:
+    """`PATTERN`, and the parts of all names in `text` wherever they stand alone, in the same case or in capitals."""
+    names = F.array_join(F.regexp_extract_all(text, F.lit(f"({_NAME})"), F.lit(1)), "\n")
+    parts = F.array_distinct(F.regexp_extract_all(names, F.lit(rf"(?<![\p{{L}}'’-])({_PART})"), F.lit(1)))
+    longest_first = F.transform(F.sort_array(F.transform(parts, lambda p: F.struct(-F.length(p), p.alias("part")))), lambda p: p["part"])
+    any_part = F.regexp_replace(F.array_join(longest_first, "|"), "['’]", "['’]")
+    alone = F.concat(
+        F.lit(rf"{PATTERN}|(?<![\p{{L}}\p{{M}}\p{{N}}])(?=(?:\p{{L}}['’])?\p{{Lu}})(?iu:"), any_part, F.lit(r")(?![\p{L}\p{M}\p{N}])")
+    )
+    return F.when(F.size(parts) > 0, alone).otherwise(PATTERN)
+
+
 def _units(found: Column) -> Column:
     """A found text as units (kind, value, raw, lead): a name gives one for each word, with what stands before it."""
-    kind, title, words = _kind(found), F.regexp_extract(found, rf"^({_TITLE}) ", 1), F.split(found, " ")
-    gender = F.when(F.rtrim(title, F.lit(".")).isin(*MALE_TITLES), "male").otherwise("female")
+    kind, title = _kind(found), F.regexp_extract(found, rf"^({_TITLE} )", 1)
+    gender = F.when(title == "", "name").when(F.rtrim(title, F.lit(". ")).isin(*MALE_TITLES), "male").otherwise("female")
     digits = F.regexp_replace(found, r"\D", "")
     value = F.when(kind.isin("phone", "card", "social"), digits).otherwise(F.lower(found))
 
     def unit(kind: Column, value: Column, raw: Column, lead: Column) -> Column:
         return F.struct(kind.alias("kind"), value.alias("value"), raw.alias("raw"), lead.alias("lead"))
 
-    first, second = F.get(words, F.lit(1)), F.get(words, F.lit(2))
-    family, space = F.lit("family"), F.lit(" ")
-    alone = F.array(unit(family, F.lower(first), first, F.concat(title, space)))
-    both = F.array(unit(gender, F.lower(first), first, F.concat(title, space)), unit(family, F.lower(second), second, space))
-    return F.when(kind != "name", F.array(unit(kind, value, found, F.lit("")))).when(second.isNull(), alone).otherwise(both)
+    # Words without a capital, such as "van der", stay in front of the next one.
+    words = F.regexp_extract_all(F.substring(found, F.length(title) + 1, F.length(found)), F.lit(r"( ?(?:[^\p{Lu} ]+ )*[^ ]+)"), F.lit(1))
+
+    def of_name(word: Column, i: Column) -> Column:
+        raw = F.regexp_extract(word, "([^ ]+)$", 1)
+        lead = F.concat(F.when(i == 0, title).otherwise(""), F.regexp_extract(word, "^(.* )?", 0))
+        role = F.when((title != "") & (i == F.size(words) - 1), "family").otherwise(gender)
+        return unit(role, F.translate(F.lower(raw), "’", "'"), raw, lead)
+
+    return F.when(kind != "name", F.array(unit(kind, value, found, F.lit("")))).otherwise(F.transform(words, of_name))
 
 
 def _check_sum(digits: str) -> str:
@@ -152,11 +177,11 @@ def _formatted() -> Column:
         "aggregate(split(raw, ''), struct('' as text, 1 as at), (a, c) -> if(c rlike '[0-9]',"
         " struct(concat(a.text, substring(surrogate, a.at, 1)) as text, a.at + 1 as at), struct(concat(a.text, c) as text, a.at as at))).text"
     )
-    upper = (F.col("raw") == F.upper("raw")) & (F.col("raw") != F.lower("raw"))
+    upper = (F.col("raw") == F.upper("raw")) & (F.col("raw") != F.lower("raw")) & ~F.endswith("raw", F.lit("."))
     return (
         F.when(F.col("kind").isin("phone", "card", "social"), filled)
         .when(upper & (F.length("raw") > 1), F.upper("surrogate"))
-        .when(F.col("kind").isin("male", "female", "family"), F.initcap("surrogate"))
+        .when(F.col("kind").isin(*NAME_KINDS), F.initcap("surrogate"))
         .otherwise(F.col("surrogate"))
     )
 
@@ -173,17 +198,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     text = F.col("text")
     holds = F.coalesce(F.regexp_like(text, F.lit(_MAY_HOLD)) & F.regexp_like(text, F.lit(PATTERN)), F.lit(False))
     held = docs.where(holds).withColumn(mark, F.sha2(text, 256))
-    found = held.select(mark, F.regexp_extract_all(text, F.lit(f"({PATTERN})"), F.lit(1)).alias("found"))
+    found = held.select(mark, F.regexp_extract_all(text, F.concat(F.lit("("), _pattern(text), F.lit(")")), F.lit(1)).alias("found"))
     places = found.dropDuplicates([mark]).select(mark, F.posexplode("found").alias("place", "found"))
     units = places.select(mark, "place", F.posexplode(_units(F.col("found"))).alias("part", "unit"))
     units = units.select(mark, "place", "part", "unit.*").checkpoint()
-    registry = build_registry(units, key).select("kind", "value", "surrogate")
-    made = units.join(registry, ["kind", "value"]).select(mark, "place", "part", F.concat("lead", _formatted()).alias("text"))
+    # A name is one value in all its roles: that of a family if it is one anywhere, else that of a woman or a man.
+    group = F.when(F.col("kind").isin(*NAME_KINDS), "name").otherwise(F.col("kind")).alias("group")
+    values = units.groupBy(group, "value").agg(F.min("kind").alias("kind"))
+    registry = build_registry(values, key).select(group, "value", "surrogate")
+    made = units.withColumn("group", group).join(registry, ["group", "value"]).select(mark, "place", "part", F.concat("lead", _formatted()).alias("text"))
     whole = made.groupBy(mark, "place").agg(F.sort_array(F.collect_list(F.struct("part", "text"))).alias("parts"))
     whole = whole.select(mark, F.struct("place", F.array_join("parts.text", "").alias("text")).alias("new"))
     texts = whole.groupBy(mark).agg(F.sort_array(F.collect_list("new")).alias("_new"))
     joined = held.join(texts.withColumnRenamed(mark, f"{mark}_of"), F.col(mark) == F.col(f"{mark}_of"))
-    joined = joined.withColumn("_between", F.split(text, PATTERN, -1))
+    joined = joined.withColumn("_between", F.split(text, _pattern(text), -1))
     renewed = F.array_join(
         F.transform("_between", lambda gap, i: F.concat(gap, F.coalesce(F.get("_new", i)["text"], F.lit("")))), ""
     )

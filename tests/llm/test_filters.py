@@ -110,6 +110,29 @@ def test_long_secrets_are_replaced_whole(spark):
         assert len(new) == len(secrets[r.doc_id]) and "0a1b2c3d" not in new and new[:64] not in new[64:]
 
 
+def test_whole_names_and_their_later_mentions_are_replaced(spark):
+    # Made up for the test.
+    texts = [
+        "Mrs Anna Maria Schmidt came. Then Anna left, and SCHMIDT's car too.",
+        "Mr McDonald met Mr O'Brien; O’Brien and McDonald agreed.",
+        "Mr J. R. Smith-Jones and Frau Ursula von der Leyen: Smith-Jones said that Leyen smiled.",
+        "Mr Anna wrote to Mr John Schmidt. John Schmidt didn't answer. A smith did.",
+        "Smith stays where nobody is called so.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    new = [rows[i].text for i in range(len(texts))]
+    first = re.fullmatch(r"Mrs (\w+) (\w+) (\w+) came\. Then (\w+) left, and (\w+)'s car too\.", new[0])
+    assert first[1] == first[4] and first[3].upper() == first[5] and not re.search("(?i)anna|maria|schmidt", new[0])
+    second = re.fullmatch(r"Mr (\w+) met Mr (\w+); (\w+) and (\w+) agreed\.", new[1])
+    assert second[1] == second[4] and second[2] == second[3] and not re.search("Donald|Brien", new[1])
+    third = re.fullmatch(r"Mr \w+ \w+ (\w+) and Frau \w+ von der (\w+): (\w+) said that (\w+) smiled\.", new[2])
+    assert third[1] == third[3] and third[2] == third[4] and not re.search("Smith|Jones|Ursula|Leyen", new[2])
+    fourth = re.fullmatch(r"Mr (\w+) wrote to Mr (\w+) (\w+)\. (\w+) (\w+) didn't answer\. A smith did\.", new[3])
+    assert fourth[1] == first[1] and fourth[3] == first[3] and (fourth[2], fourth[3]) == (fourth[4], fourth[5])
+    assert new[4] == texts[4] and [rows[i].n_replaced for i in range(5)] == [3, 4, 4, 4, 0]
+
+
 def test_mixing_meets_the_repetition_limit_and_budgets(spark, odd_docs, no_docs):
     rows = [(i, "w " * 9 + str(i), "big" if i < 3000 else "small" if i < 3800 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
