@@ -4,6 +4,9 @@ Templates are cut into overlapping runs of words. Winnowing keeps the smallest h
 of runs in an inverted index. A document's runs are looked up there; hits with the same shift
 between document and template mark a candidate, which a banded alignment of the two word sequences
 then confirms and measures. The index grows with the templates, never with the documents.
+
+Notices of a few words are indexed by every pair of words. One changed word would often make another
+license of them, so the words that a notice shares with its template's name must all be there.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from arrivals_mart.llm.license_texts import TEMPLATES
 RUN = 3
 WINDOW = 4
 BAND = 16
+#: Templates of at most so many words are notices.
+SHORT = 16
 _WORD = re.compile(r"[^\W_]+")
 # Lower-cases ASCII letters and turns all other signs but digits into spaces.
 _ASCII_WORDS = {c: chr(c).lower() if chr(c).isalnum() else " " for c in range(128)}
@@ -81,20 +86,63 @@ class TemplateIndex:
         self.numbers = {w: n for n, w in enumerate(sorted({w for t in split for w in t}), start=1)}
         self.templates = [np.array([self.numbers[w] for w in t], np.int64) for t in split]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self.pairs: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self.naming = [
+            {self.numbers[w] for w in _WORD.findall(name.lower()) if w in t} for name, t in zip(self.names, split, strict=True)
+        ]
         for n, words in enumerate(self.templates):
+            if len(words) <= SHORT:
+                for i, pair in enumerate(self.runs(words, 2).tolist()):
+                    self.pairs[pair].append((n, i))
+                continue
             runs = self.runs(words).tolist()
             order = [zlib.crc32(str(r).encode()) for r in runs]
             kept = {min(range(i, min(i + WINDOW, len(runs))), key=order.__getitem__) for i in range(max(1, len(runs) - WINDOW + 1))}
             for i in kept if runs else ():
                 self.places[runs[i]].append((n, i))
         self.keys = np.array(sorted(self.places), np.int64)
+        self.pair_keys = np.array(sorted(self.pairs), np.int64)
 
-    def runs(self, words: np.ndarray) -> np.ndarray:
-        """A number for each run of `RUN` words."""
+    def runs(self, words: np.ndarray, size: int = RUN) -> np.ndarray:
+        """A number for each run of `size` words."""
+        if len(words) < size:
+            return np.zeros(0, np.int64)
         base, total = len(self.numbers) + 1, 0
-        for i in range(RUN):
-            total = total * base + words[i : len(words) - RUN + 1 + i]
-        return total if len(words) >= RUN else np.zeros(0, np.int64)
+        for i in range(size):
+            total = total * base + words[i : len(words) - size + 1 + i]
+        return total
+
+    def notices(self, words: np.ndarray, least: float) -> list[tuple[int, int, int, int]]:
+        """(template, matched words, first place, last place) of each confirmed notice."""
+        pairs = self.runs(words, 2)
+        hits = np.flatnonzero(np.isin(pairs, self.pair_keys))
+        if not len(hits):
+            return []
+        known, starts = set(words.tolist()), defaultdict(set)
+        able = [self.naming[n] <= known for n in range(len(self.templates))]
+        for at in hits.tolist():
+            for n, place in self.pairs[int(pairs[at])]:
+                if able[n]:
+                    starts[n].add(at - place)
+        found = []
+        for n, shifts in starts.items():
+            template = self.templates[n]
+            slack, done = max(2, len(template) // 4), -len(words) - SHORT
+            for start in sorted(shifts):
+                if start <= done:
+                    continue
+                begin = max(0, start - slack)
+                # First without room for a second notice behind this one, then with room for words put in.
+                for room in (slack, BAND):
+                    near = words[begin : start + len(template) + room]
+                    if not self.naming[n] <= set(near.tolist()) or np.isin(template, near).sum() < least * len(template):
+                        continue
+                    matched, first, last, gaps = align(near, template, 2 * BAND)
+                    if matched >= least * len(template) and gaps <= matched and self.naming[n] <= set(near[first : last + 1].tolist()):
+                        found.append((n, matched, begin + first, begin + last))
+                        done = start + slack
+                        break
+        return found
 
     def scan(self, text: str, least: float) -> list[tuple[str, float, int, int, int]]:
         """(license, coverage, first character, end, matched words) of each confirmed place, in order."""
@@ -102,13 +150,11 @@ class TemplateIndex:
         words = np.fromiter((self.numbers.get(t, 0) for t in tokens), np.int64, len(tokens))
         runs = self.runs(words)
         hits = np.flatnonzero(np.isin(runs, self.keys)) if len(runs) else runs
-        if not len(hits):
-            return []
         shifts: dict[int, list[int]] = defaultdict(list)
         for at in hits.tolist():
             for n, place in self.places[int(runs[at])]:
                 shifts[n].append(at - place)
-        found = []
+        found = self.notices(words, least)
         for n, starts in shifts.items():
             template, done = self.templates[n], -1
             for start in sorted(starts):
