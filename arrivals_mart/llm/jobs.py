@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrivals_mart.llm import licenses, minhash, mixing, packing, quality, simhash, surrogates, token_files, toxicity, url_rules
+from arrivals_mart.llm import best_fit, licenses, minhash, mixing, packing, quality, simhash, surrogates, token_files, toxicity, url_rules
 from arrivals_mart.llm.token_ids import tokenizer_file
 from arrivals_mart.workspace import job_folder
 
@@ -62,6 +62,15 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def whole_document_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents, cutting only those over 2,048 ids; one row per piece, with a digest of its ids."""
+    docs = read_table(spark, root, "documents")
+    pieces = best_fit.pack_whole_documents(docs, tokenizer_file(), sequence_length=2048, end_id=0)
+    return pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Judge the URLs of all pages by `URL_RULES`."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")

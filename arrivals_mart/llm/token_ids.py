@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,11 @@ _CUT = re.compile(r"(?<=\S)(?= \S)")
 # Never part of a contraction such as 's, and never in one token with a letter before it.
 _PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
+_LETTERS = re.compile("(?: |)[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# How byte-level vocabularies spell the bytes of letters and the space: printable ones as themselves, others from Ā on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_LETTERS = {byte: chr(0x100 + i) for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """The text of a tokenizer file: `path`, or `name` in the folder that TOKENIZER_DIR names.
@@ -29,29 +35,45 @@ def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") ->
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
         return f.read()
 
+
 # Texts are encoded in runs of about this length, which bounds the memory for their words.
 RUN_CHARACTERS = 6_000_000
 
 
+
 class WordReuseEncoder:
-    """Encodes texts and keeps the ids of up to `max_words` words. Special tokens' strings are ordinary text."""
+    """Encodes texts and keeps the ids of up to `max_words` words."""
 
     def __init__(self, tokenizer_json: str, max_words: int = 350_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        # Strings such as <|endoftext|>, which the tokenizer finds before it splits a text.
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
         self._max_words = max_words
 
+    def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of distinct pieces. The split pattern keeps letters together, so those go straight to the merges."""
+        letters = list(filter(_LETTERS.fullmatch, pieces))
+        merge = self._tokenizer.model.tokenize
+        space = _BYTE_LETTERS[ord(" ")]
+        spelled = (
+            p.replace(" ", space) if p.isascii() else p.encode().decode("latin-1").translate(_BYTE_LETTERS) for p in letters
+        )
+        merged = ([token.id for token in merge(word)] for word in spelled)
+        fresh = {p: struct.pack(f"<{len(ids)}I", *ids) for p, ids in zip(letters, merged, strict=True)}
+        others = [p for p in pieces if p not in fresh]
+        encoded = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        return fresh | {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(others, encoded, strict=True)}
+
     def _look_up(self, pieces: list[str]) -> list[bytes]:
         known = self._known
         found = list(map(known.get, pieces))
         new = list({p for p, ids in zip(pieces, found, strict=True) if ids is None})
         if new:
-            encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            fresh = {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(new, encoded, strict=True)}
+            fresh = self._encode_new(new)
             if len(known) + len(new) <= self._max_words:
                 known.update(fresh)
             found = [fresh[p] if ids is None else ids for p, ids in zip(pieces, found, strict=True)]
@@ -88,8 +110,11 @@ class WordReuseEncoder:
         return np.concatenate(ids), np.concatenate([[0], *(s[1:] + b for s, b in zip(starts, before, strict=False))])
 
     def _encode_run(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        firsts, rests = [], []
-        for text in texts:
+        firsts, rests, whole = [], [], []
+        for i, text in enumerate(texts):
+            if any(added in text for added in self._added):
+                whole.append(i)
+                text = ""
             # Single spaces and line ends between words, or anything else.
             if " ".join(text.split()) != text.replace("\n", " "):
                 first, *rest = _CUT.split(text)
@@ -110,6 +135,8 @@ class WordReuseEncoder:
         for i, rest in enumerate(rests):
             if not isinstance(rest, str):
                 heads[i] += b"".join(self._words(rest))
+        for i in whole:
+            heads[i] = np.array(self._tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4").tobytes()
         table = [*self._words(pieces), *heads]
         size = np.fromiter(map(len, table), np.int64, len(table)) // 4
         begin = np.cumsum(size) - size

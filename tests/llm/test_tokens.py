@@ -9,18 +9,17 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from arrivals_mart.llm import packing, static_ans, token_files
+from arrivals_mart.llm import best_fit, packing, static_ans, token_files
 from arrivals_mart.llm.token_ids import encoder, tokenizer_file
 
 
 def whole(texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_word_reuse_gives_the_ids_of_whole_texts():
-    letters = [" ", "\n", "a", "b'", "s", "1", "é", "́", "\x1c", "\t", ".", "日", " ", "_", "²"]
+    letters = [" ", "\n", "a", "b'", "s", "1", "é", "́", "\x1c", "\t", ".", "日", " ", "_", "²", "<|endoftext|>"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(letters, k=draw.randint(0, 14))) for _ in range(3000)]
     ids, starts = encoder(tokenizer_file()).encode(texts)
@@ -79,3 +78,56 @@ def test_packed_pieces_hold_every_id_once(odd_docs, no_docs):
     long = sorted((p.start, p.length, p.ids) for p in pieces if p.doc_id == 6)
     assert np.frombuffer(b"".join(ids for _, _, ids in long), "<u4").tolist() == whole([odd_docs.where("doc_id = 6").first().text])[0] + [1]
     assert packing.pack_documents(no_docs, tokenizer_file()).count() == 0
+
+
+def plain_best_two_fit(sizes, capacity):
+    """The same packing by plain search; the fill of each bin in turn."""
+    left, fills = sorted(sizes, reverse=True), []
+    while left:
+        packed = []
+        while fit := [s for s in left if s <= capacity - sum(packed)]:
+            packed.append(fit[0])
+            left.remove(fit[0])
+        gap, smallest = capacity - sum(packed), packed[-1]
+        pairs = [a + b for i, a in enumerate(left) for b in left[i + 1 :] if smallest < a + b <= smallest + gap]
+        if gap and pairs:
+            # Of the pairs with the greatest sum, the one with the largest document.
+            total = max(pairs)
+            first = max(a for i, a in enumerate(left) for b in left[i + 1 :] if a + b == total)
+            packed.pop()
+            for size in (first, total - first):
+                left.remove(size)
+                packed.append(size)
+            left = sorted([*left, smallest], reverse=True)
+        fills.append(sum(packed))
+    return fills
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_best_two_fit_equals_a_plain_search(seed):
+    draw = np.random.default_rng(seed)
+    capacity = int(draw.integers(1, 60))
+    sizes = draw.integers(1, capacity + 1, draw.integers(0, 70))
+    bins, starts = best_fit.best_two_fit(sizes, capacity)
+    fills = []
+    for b in range(bins.max(initial=-1) + 1):
+        held = np.flatnonzero(bins == b)
+        held = held[np.argsort(starts[held])]
+        assert starts[held].tolist() == (np.cumsum(sizes[held]) - sizes[held]).tolist()
+        fills.append(int(sizes[held].sum()))
+    assert fills == plain_best_two_fit(sizes.tolist(), capacity)
+
+
+def test_only_documents_over_the_length_are_cut(odd_docs, no_docs):
+    pieces = best_fit.pack_whole_documents(odd_docs, tokenizer_file(), sequence_length=64, end_id=0).collect()
+    texts = [r.text for r in odd_docs.collect()]
+    assert sum(p.piece == 0 for p in pieces) == len(texts)
+    assert sum(p.length for p in pieces) == sum(len(ids) + 1 for ids in whole(texts))
+    assert all(p.length == 64 for p in pieces if p.piece > 0)
+    for sequence in {p.sequence_id for p in pieces}:
+        held = sorted((p.offset, p.length) for p in pieces if p.sequence_id == sequence)
+        ends = np.cumsum([0, *(n for _, n in held)])
+        assert [o for o, _ in held] == ends[:-1].tolist() and ends[-1] <= 64
+    long = sorted((p.piece, p.start, p.ids) for p in pieces if p.doc_id == 6)
+    assert np.frombuffer(b"".join(ids for _, _, ids in long), "<u4").tolist() == whole([texts[6]])[0] + [0]
+    assert best_fit.pack_whole_documents(no_docs, tokenizer_file()).count() == 0
