@@ -161,9 +161,10 @@ class TemplateIndex:
                 if start <= done:
                     continue
                 done = start + BAND // 2  # nearby shifts lie in the same band
-                begin = max(0, start)
-                offset = template[begin - start :]
-                matched, first, last, gaps = align(words[begin : begin + len(offset) + BAND], offset)
+                # Words put in ahead of the first known run shift it, so the text is read from before the start.
+                begin, skipped = max(0, start - BAND), max(0, -start - BAND)
+                offset = template[skipped:]
+                matched, first, last, gaps = align(words[begin : begin + len(offset) + 2 * BAND], offset, 2 * BAND)
                 if matched >= least * len(template) and gaps <= matched:
                     found.append((n, matched, begin + first, begin + last))
         if not found:

@@ -40,3 +40,15 @@ def test_notices_are_found_with_any_one_word_changed_or_left_out():
                 assert [(f[4], f[1]) for f in found] == ([max(fits)] if fits else []), text
     assert [f[0] for f in index.scan("Released under MIT License. Licensed under the MIT License.", 0.8)] == ["MIT notice"] * 2
     assert index.scan("Released under the Zq License.", 0.8) == []
+
+
+def test_a_license_is_found_whole_with_words_put_in_near_its_start():
+    index = TemplateIndex(TEMPLATES)
+    text = TEMPLATES["MIT"]
+    for put_in in range(1, 13):
+        for after in (1, 3, 6, 12, 30):
+            words = text.split()
+            changed = " ".join([*words[:after], *["zq"] * put_in, *words[after:]])
+            for before in ("", "Of the zq, to the zq and the zq. " * 3):
+                place = [(f[0], f[1], f[2], f[3]) for f in index.scan(f"{before}{changed} Zq.", 0.8)]
+                assert place == [("MIT", 1.0, len(before), len(before) + len(changed.rstrip(".")))], (put_in, after)
