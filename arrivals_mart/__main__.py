@@ -5,6 +5,8 @@ Commands:
   build     build, write and gate the star schema from the raw Parquet tables
   load      build it from delivered files: JSON Lines arrivals and the two CSV sheets
   refresh   rebuild chosen months of a month-partitioned fact
+  deliver   merge delivered arrival files into a record table and update its fact
+  publish   build and check the warehouse, then write the reports on its main questions
   query     run one job on the raw Parquet tables and write its result
   reports   compute reports from a written warehouse and write them
   sql       run a SQL statement over a written warehouse (views immigration_data,
@@ -63,6 +65,16 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--fact", required=True, help="fact folder laid out arrival_year=/arrival_month=/state=")
     refresh.add_argument("--period", required=True, action="append", type=_period, help="YYYY-MM, repeatable")
 
+    deliver = sub.add_parser("deliver", help="merge delivered files into a record table and its fact")
+    deliver.add_argument("--arrivals-json", required=True, help="folder of the delivered JSON Lines files")
+    deliver.add_argument("--demographics", required=True, help="city demographics Parquet table, for the states")
+    deliver.add_argument("--store", required=True, help="root of the record table and the fact; made if absent")
+
+    publish = sub.add_parser("publish", help="build and check the warehouse, then write its main reports")
+    publish.add_argument("--raw", required=True)
+    publish.add_argument("--warehouse", required=True)
+    publish.add_argument("--out", required=True, help="reports root")
+
     query = sub.add_parser("query", help="run one job and write its result")
     query.add_argument("name", choices=_job_names())
     query.add_argument("--raw", required=True)
@@ -134,6 +146,19 @@ def main(argv: list[str] | None = None) -> int:
         states = build_states(tables.read_demographics(spark, args.raw))
         rows = warehouse.refresh_arrival_months(spark, tables.read_arrivals(spark, args.raw), states, args.fact, args.period)
         print(f"{rows.count()} rows in the refreshed months")
+    elif args.command == "deliver":
+        from arrivals_mart import schemas
+        from arrivals_mart.plans.deliveries import apply_delivery
+        from arrivals_mart.sources.parquet_tables import read_table
+
+        delivery = json_lines.read_arrival_json(spark, args.arrivals_json, schemas.RAW_ARRIVALS)
+        states = build_states(read_table(spark, args.demographics, schemas.CITY_DEMOGRAPHICS))
+        print(f"{len(apply_delivery(spark, delivery, states, args.store))} months of the fact updated")
+    elif args.command == "publish":
+        from arrivals_mart.plans.reports import publish_warehouse
+
+        raw = (read(spark, args.raw) for read in (tables.read_arrivals, tables.read_demographics, tables.read_temperatures))
+        publish_warehouse(spark, *raw, args.warehouse, args.out).show(truncate=False)
     elif args.command == "reports":
         from arrivals_mart.plans.reports import publish_reports
 

@@ -4,22 +4,41 @@ tables (`arrivals.parquet`, `city_demographics.parquet`,
 
 Jobs that write tables put them under the session's shared checkpoint folder
 (see `arrivals_mart.workspace`), in a folder named after the job and the input
-folder, and overwrite it on every run.
+folder, and overwrite it on every run. Jobs that merge into what is there start
+each run in a new folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivals_mart import schemas
 from arrivals_mart.operators import dimensions, facts, revisions
 from arrivals_mart.operators.quality import DIMENSION_FAILURE, FACT_FAILURE, TableCheck, check_tables
-from arrivals_mart.plans import demographics, fact_sql, mix, monthly, peaks, records, stays, temperature, travel, warehouse
+from arrivals_mart.plans import (
+    cube,
+    deliveries,
+    demographics,
+    fact_changes,
+    fact_sql,
+    file_profile,
+    mix,
+    monthly,
+    peaks,
+    records,
+    reports,
+    stay_model,
+    stays,
+    temperature,
+    travel,
+    warehouse,
+)
 from arrivals_mart.sources import json_lines, parquet_tables, tables
 from arrivals_mart.workspace import input_name, job_folder
 
-GIVEN_STATES = ("FL", "NY", "HI")
 REFRESH_PERIODS = ((2016, 4), (2016, 7))
 
 
@@ -106,6 +125,19 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def publish_warehouse_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Build and check the warehouse, then publish the answers to its documented questions."""
+    folder = _folder(spark, "published_warehouse", root)
+    return reports.publish_warehouse(
+        spark,
+        tables.read_arrivals(spark, root),
+        tables.read_demographics(spark, root),
+        tables.read_temperatures(spark, root),
+        f"{folder}/warehouse",
+        f"{folder}/reports",
+    )
+
+
 def _written_warehouse(spark: SparkSession, root: str, job: str, with_fact: bool = True) -> warehouse.WarehousePaths:
     """Write the dimension tables, and the fact if asked (no gates), under the job's
     folder; return their paths."""
@@ -171,21 +203,12 @@ def export_arrivals_json(spark: SparkSession, root: str) -> DataFrame:
     return json_lines.read_arrival_json(spark, path, schemas.RAW_ARRIVALS)
 
 
-MERGE_ARRIVAL_REVISIONS_SQL = """
-SELECT * EXCLUDE (winner)
-FROM (
-  SELECT *, row_number() OVER (
-           PARTITION BY cicid
-           ORDER BY dtadfile IS NOT NULL DESC, dtadfile DESC, source_file DESC) AS winner
-  FROM (SELECT DISTINCT * FROM arrivals) AS d
-) AS r
-WHERE winner = 1
-"""
+MERGE_ARRIVAL_REVISIONS_SQL = fact_sql.LATEST_RECORDS_SQL
 
 
 def merge_arrival_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert first deliveries, then re-deliveries, into the curated record table."""
-    path = _folder(spark, "arrival_records", root)
+    """Upsert first deliveries, then re-deliveries, into a new curated record table."""
+    path = job_folder(spark, "arrival_records", input_name(root), uuid.uuid4().hex)
     arrivals = tables.read_arrivals(spark, root)
     redelivered = F.col("source_file").endswith("_r1")
     revisions.upsert_records(spark, arrivals.where(~redelivered), path)
@@ -193,6 +216,43 @@ def merge_arrival_revisions(spark: SparkSession, root: str) -> DataFrame:
     return revisions.read_records(spark, path)
 
 
+#: The fact over the record table, without its ids.
+APPLY_MONTHLY_DELIVERIES_SQL = (
+    f"WITH s AS ({fact_sql.STATES_SQL}),\n"
+    f"accepted AS ({fact_sql.accepted_records_sql(f'({fact_sql.LATEST_RECORDS_SQL}) AS latest')})\n"
+    f"{fact_sql.FACT_ROWS_SQL}"
+)
+
+
+def apply_monthly_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Deliver the first files, then the re-delivered ones, to a new store; returns its arrivals fact."""
+    store = deliveries.DeliveryStore(job_folder(spark, "deliveries_store", input_name(root), uuid.uuid4().hex))
+    arrivals, states = tables.read_arrivals(spark, root), states_of(spark, root)
+    redelivered = F.col("source_file").endswith("_r1")
+    for delivery in (arrivals.where(~redelivered), arrivals.where(redelivered)):
+        deliveries.apply_delivery(spark, delivery, states, store.root)
+    return parquet_tables.read_arrivals_fact(spark, store.fact)
+
+
+def fact_changes_after_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """What re-delivered files change in the arrivals fact, per state and month."""
+    arrivals, states = tables.read_arrivals(spark, root), states_of(spark, root)
+    old = facts.arrival_rows(arrivals.where(~F.col("source_file").endswith("_r1")), states)
+    new = facts.arrival_rows(revisions.latest_revisions(arrivals), states)
+    return fact_changes.fact_changes(old, new)
+
+
+def predict_length_of_stay(spark: SparkSession, root: str) -> DataFrame:
+    """Expected length of stay of every dated air arrival, learned from completed stays."""
+    latest = revisions.latest_revisions(tables.read_arrivals(spark, root))
+    return stay_model.predict_length_of_stay(latest, states_of(spark, root))
+
+
+def profile_delivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, distinct and extreme values of every column of every delivered file."""
+    return file_profile.profile_files(tables.read_arrivals(spark, root))
+
+
 def arrival_rejection_report(spark: SparkSession, root: str) -> DataFrame:
     """Count raw records by the first rule that rejects them; quarantine the rejected ones."""
     path = _folder(spark, "rejected_arrivals", root)
@@ -209,7 +269,7 @@ def monthly_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_arrivals_given_states(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows per year and month of Florida, New York and Hawaii (codes compared exactly)."""
-    return monthly.monthly_arrivals(fact_of(spark, root), GIVEN_STATES)
+    return monthly.monthly_arrivals(fact_of(spark, root), monthly.GIVEN_STATES)
 
 
 def average_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -242,6 +302,11 @@ def arrival_month_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
     return monthly.arrival_month_mismatch(fact_of(spark, root))
 
 
+def arrivals_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals, mean age and mean stay for every combination of period, state, visa category and gender."""
+    return cube.arrivals_cube(fact_of(spark, root))
+
+
 def visa_mix(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals and share per visa category, over the whole fact."""
     return mix.visa_mix(fact_of(spark, root))

@@ -44,14 +44,23 @@ FROM (
 GROUP BY state, state_code
 """
 
-ACCEPTED_RECORDS_SQL = """
+
+
+def accepted_records_sql(records: str) -> str:
+    """The rows of `records` that the fact build accepts."""
+    return f"""
 SELECT *
-FROM arrivals
+FROM {records}
 WHERE i94addr IS NOT NULL AND i94mode = 1
   AND i94addr IN (SELECT state_code FROM s)
 """
 
-def _fact_rows_sql(merge: bool) -> str:
+
+ACCEPTED_RECORDS_SQL = accepted_records_sql("arrivals")
+
+
+def fact_rows_sql(merge: bool, accepted: str = "accepted") -> str:
+    """Fact rows of the table or CTE `accepted`, merged on the eight raw attributes or one per record."""
     distinct = "DISTINCT " if merge else ""
     return f"""
 SELECT arrival_year, arrival_month, state, arrival_date, departure_date, age, visa_categories, gender,
@@ -68,13 +77,25 @@ FROM (
          gender
   FROM (
     SELECT {distinct}i94yr, i94mon, i94addr, arrdate, depdate, i94bir, i94visa, gender
-    FROM accepted
+    FROM {accepted}
   ) AS merged
 ) AS decoded
 """
 
 
-FACT_ROWS_SQL = _fact_rows_sql(merge=True)
+FACT_ROWS_SQL = fact_rows_sql(merge=True)
+
+#: One row per record number: its latest delivery.
+LATEST_RECORDS_SQL = """
+SELECT * EXCLUDE (winner)
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY cicid
+           ORDER BY dtadfile IS NOT NULL DESC, dtadfile DESC, source_file DESC) AS winner
+  FROM (SELECT DISTINCT * FROM arrivals) AS d
+) AS r
+WHERE winner = 1
+"""
 
 TEMPERATURES_SQL = """
 SELECT CAST(year(r.dt) AS INTEGER) AS year, CAST(month(r.dt) AS INTEGER) AS month,
@@ -116,7 +137,7 @@ def with_warehouse(body: str) -> str:
 
 
 ARRIVALS_FACT_SQL = with_warehouse("SELECT * FROM f")
-ARRIVALS_FACT_ALL_ROWS_SQL = with_warehouse(_fact_rows_sql(merge=False))
+ARRIVALS_FACT_ALL_ROWS_SQL = with_warehouse(fact_rows_sql(merge=False))
 STATES_DIMENSION_SQL = with_warehouse("SELECT * FROM s")
 TEMPERATURE_DIMENSION_SQL = with_warehouse("SELECT * FROM t")
 STATES_ALL_CITIES_SQL = STATES_ALL_CITIES_BODY

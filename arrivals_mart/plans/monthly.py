@@ -17,6 +17,8 @@ from arrivals_mart.functions import days_in_month, safe_ratio
 from arrivals_mart.plans.fact_sql import with_warehouse
 
 MONTH_KEYS = ["state", "arrival_year", "arrival_month"]
+#: The states that the report on given states answers for.
+GIVEN_STATES = ("FL", "NY", "HI")
 
 
 def monthly_arrivals(fact: DataFrame, only_states: Sequence[str] | None = None) -> DataFrame:

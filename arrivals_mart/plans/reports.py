@@ -8,15 +8,16 @@ rebuilding the fact from the raw records.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arrivals_mart import schemas
-from arrivals_mart.jobs import GIVEN_STATES
 from arrivals_mart.plans import demographics, mix, monthly, peaks, stays, temperature
-from arrivals_mart.plans.warehouse import WarehousePaths
+from arrivals_mart.plans.warehouse import WarehousePaths, build_star_schema
 from arrivals_mart.sources.parquet_tables import read_arrivals_fact, read_table, write_table
+from arrivals_mart.workspace import job_folder
 
 
 class Warehouse:
@@ -45,7 +46,7 @@ class Warehouse:
 
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "monthly_arrivals": lambda w: monthly.monthly_arrivals(w.fact),
-    "monthly_arrivals_given_states": lambda w: monthly.monthly_arrivals(w.fact, GIVEN_STATES),
+    "monthly_arrivals_given_states": lambda w: monthly.monthly_arrivals(w.fact, monthly.GIVEN_STATES),
     "cumulative_arrivals_by_state": lambda w: monthly.cumulative_arrivals(w.fact),
     "arrival_month_mismatch_report": lambda w: monthly.arrival_month_mismatch(w.fact),
     "average_daily_traffic": lambda w: monthly.average_daily_traffic(w.fact),
@@ -89,17 +90,63 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 
 
+#: The questions that the warehouse is built to answer.
+ANSWERS = (
+    "monthly_arrivals",
+    "average_daily_traffic",
+    "average_age_by_month",
+    "top_visited_states",
+    "peak_arrival_months",
+    "temperature_vs_arrivals",
+    "temperature_vs_population",
+    "temperature_vs_arrivals_by_gender",
+    "visa_mix",
+    "stay_vs_temperature",
+    "arrival_rate_vs_temperature",
+)
+
+
 def publish_reports(
     spark: SparkSession, warehouse_root: str, reports_root: str, names: Iterable[str] | None = None
 ) -> list[str]:
     """Compute the named reports (all by default) from the written warehouse and
     write each as Parquet under `reports_root/<name>`, replacing earlier output.
-    Returns the names written."""
+
+    All reports are first computed into a new folder under the session's shared
+    checkpoint folder. So if one of them fails, none of the earlier reports has
+    been touched. A run that stops while the new ones are put in place can be
+    repeated. Returns the names written."""
     chosen = list(REPORTS) if names is None else list(names)
     unknown = sorted(set(chosen) - set(REPORTS))
     if unknown:
         raise ValueError(f"unknown reports: {unknown}")
     tables = Warehouse(spark, warehouse_root)
+    staged = job_folder(spark, "staged_reports", uuid.uuid4().hex)
+    schemas_of = {}
+    for name in chosen:
+        report = REPORTS[name](tables)
+        schemas_of[name] = report.schema
+        write_table(report, f"{staged}/{name}")
     for name in chosen:
-        write_table(REPORTS[name](tables), f"{reports_root.rstrip('/')}/{name}")
+        write_table(read_table(spark, f"{staged}/{name}", schemas_of[name]), f"{reports_root.rstrip('/')}/{name}")
     return chosen
+
+
+def publish_warehouse(
+    spark: SparkSession,
+    arrivals: DataFrame,
+    demographics_sheet: DataFrame,
+    temperatures: DataFrame,
+    warehouse_root: str,
+    reports_root: str,
+    names: Iterable[str] = ANSWERS,
+) -> DataFrame:
+    """Build and check the warehouse, then publish reports from its written tables alone.
+
+    A failed check raises its error before any report is touched. Returns `report` and `row_count`, the
+    rows read back from each written report; a report without rows counts 0.
+    """
+    build_star_schema(spark, arrivals, demographics_sheet, temperatures, warehouse_root)
+    published = publish_reports(spark, warehouse_root, reports_root, names)
+    rows = [(name, spark.read.parquet(f"{reports_root.rstrip('/')}/{name}").count()) for name in published]
+    return spark.createDataFrame(rows, "report string, row_count long")

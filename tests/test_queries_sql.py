@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from arrivals_mart import jobs
-from arrivals_mart.plans import demographics, fact_sql, mix, monthly, peaks, records, stays, temperature, travel
+from arrivals_mart.plans import cube, demographics, fact_changes, fact_sql, file_profile, mix, monthly, peaks, records, stays, temperature, travel
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -57,6 +57,9 @@ CASES = {
     "build_temperature_dimension": fact_sql.TEMPERATURE_DIMENSION_SQL,
     "check_dimension_tables": jobs.CHECK_DIMENSION_TABLES_SQL,
     "check_fact_table": jobs.CHECK_FACT_TABLE_SQL,
+    "fact_changes_after_revisions": fact_changes.FACT_CHANGES_SQL,
+    "arrivals_cube": cube.ARRIVALS_CUBE_SQL,
+    "profile_delivered_files": file_profile.FILE_PROFILE_SQL,
     "merge_arrival_revisions": jobs.MERGE_ARRIVAL_REVISIONS_SQL,
     "export_arrivals_json": jobs.EXPORT_ARRIVALS_JSON_SQL,
     "build_star_schema": jobs.BUILD_STAR_SCHEMA_SQL,
@@ -94,6 +97,14 @@ def test_fact_matches_sql(spark, request, folder, name):
     assert ids.distinct().count() == df.count()
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_delivered_fact_matches_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    df = jobs.apply_monthly_deliveries(spark, root)
+    assert_same_rows(df, duck(root), jobs.APPLY_MONTHLY_DELIVERIES_SQL, drop=("person_id",))
+    assert df.where("person_id IS NOT NULL").select("person_id").distinct().count() == df.count()
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_all_rows_fact_matches_sql(spark, request, folder):
     root = request.getfixturevalue(folder)

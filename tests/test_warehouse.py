@@ -180,6 +180,34 @@ def test_reports_from_the_written_warehouse_equal_the_direct_queries(spark, sf00
         assert normalized(written.select(exact).collect()) == normalized(direct.select(exact).collect())
 
 
+def test_a_failed_check_or_report_leaves_earlier_reports_alone(spark, sf001, tmp_out, monkeypatch):
+    from arrivals_mart.plans import reports
+
+    raw = [read(spark, sf001) for read in (tables.read_arrivals, tables.read_demographics, tables.read_temperatures)]
+    places = (f"{tmp_out}/wh", f"{tmp_out}/reports")
+    names = ["visa_mix", "monthly_arrivals"]
+    first = reports.publish_warehouse(spark, *raw, *places, names).collect()
+    assert [r.report for r in first] == names and all(r.row_count > 0 for r in first)
+    before = {n: normalized(spark.read.parquet(f"{places[1]}/{n}").collect()) for n in names}
+    with pytest.raises(DataQualityError, match="Loading fact data failed"):
+        reports.publish_warehouse(spark, raw[0].limit(0), *raw[1:], *places, names)
+    with monkeypatch.context() as patch:
+        patch.setitem(reports.REPORTS, "monthly_arrivals", lambda w: w.fact.selectExpr("raise_error('stopped') AS x"))
+        with pytest.raises(Exception, match="stopped"):
+            reports.publish_warehouse(spark, raw[0].limit(500), *raw[1:], *places, names)
+    assert before == {n: normalized(spark.read.parquet(f"{places[1]}/{n}").collect()) for n in names}
+    assert reports.publish_warehouse(spark, *raw, *places, names).collect() == first
+
+
+def test_record_table_starts_anew_in_each_run(spark, tmp_out):
+    from arrivals_mart import jobs
+
+    # The same input path holds fewer records in the second run.
+    for rows in (DELIVERIES, DELIVERIES[:2]):
+        _records(spark, rows).coalesce(1).write.mode("overwrite").parquet(f"{tmp_out}/arrivals.parquet")
+        assert jobs.merge_arrival_revisions(spark, tmp_out).count() == len({r[0] for r in rows})
+
+
 def test_gate_logs_each_path_before_checking_it(spark, tmp_out, caplog):
     import logging
 
