@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from arrivals_mart.llm.text import WHITE_SPACE, words_of
 from arrivals_mart.workspace import checkpoint_root
 
-#: Per rule: the ratio, and the least distance between the median and the limit.
-RULES: dict[str, tuple[str, float]] = {
-    "symbols_per_word": ("n_symbols / n_words", 0.3),
-    "repeated_words": ("n_repeat_words / n_words", 0.3),
-    "repeated_lines": ("n_dup_lines / n_lines", 0.4),
+#: Per rule: the ratio, the quantile that shows how high usual texts go, and the least room above it.
+#: Symbols run high in whole batches of damaged texts, so their quantile is one that few groups' damage reaches.
+RULES: dict[str, tuple[str, float, float]] = {
+    "symbols_per_word": ("n_symbols / n_words", 0.75, 0.1),
+    "repeated_words": ("n_repeat_words / n_words", 0.9, 0.15),
+    "repeated_lines": ("n_dup_lines / n_lines", 0.9, 0.35),
 }
-#: Limits lie this many times the distance from the lower decile to the median above the median.
+#: Limits also lie this many times the distance from the median to that quantile above it.
 SPREADS = 5.0
 
 
@@ -77,8 +78,9 @@ def adaptive_limits(rows: DataFrame, least_rows: int = 200) -> DataFrame:
 
     def limit(rule: str) -> Column:
         sketch = F.when(F.col("n") >= least_rows, F.col(rule)).otherwise(F.col(f"{rule}_lang"))
-        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5))
-        return middle + F.greatest(SPREADS * (middle - low), F.lit(RULES[rule][1]))
+        _, upper, room = RULES[rule]
+        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, upper))
+        return high + SPREADS * (high - middle) + room
 
     return both.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *(limit(r).alias(f"max_{r}") for r in RULES))
 

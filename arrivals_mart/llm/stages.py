@@ -5,7 +5,7 @@ All but the last return the columns of `docs`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivals_mart.llm import mixing, packing, simhash, surrogates, toxicity
@@ -20,17 +20,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group, once.
+    """One document of each near-duplicate group: that with the smallest doc_id, then by a hash of the text.
 
-    Documents without a doc_id can't be told apart by it and all stay.
+    Documents are told apart by doc_id and text together. So different texts that share a doc_id are
+    judged each on its own, and one without a doc_id stays only if its group has none with one.
     """
-    groups = simhash.near_duplicates(docs, words_per_shingle=4, most_bits=4)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    number = free_name(docs, "_row")
-    repeated = Window.partitionBy("doc_id").orderBy("doc_id")
-    left = docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
-    left = left.withColumn(number, F.row_number().over(repeated))
-    return left.where((F.col(number) == 1) | F.col("doc_id").isNull()).drop(number)
+    own, kept = free_name(docs, "_own"), free_name(docs, "_kept")
+    numbered = docs.withColumn(own, F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    members = numbered.select("doc_id", own).distinct()
+    groups = simhash.near_duplicates(numbered.select(F.col(own).alias("doc_id"), "text"), words_per_shingle=4, most_bits=4)
+    groups = groups.select(F.col("doc_id").alias("_member"), "component_id").distinct()
+    # Ids come before no id.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", own)
+    first = members.join(groups, F.col(own) == F.col("_member")).groupBy("component_id").agg(F.min_by(own, order).alias(kept))
+    # What is left under one number are repeated rows.
+    return numbered.join(first.select(kept), F.col(own) == F.col(kept), "left_semi").dropDuplicates([own]).drop(own)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

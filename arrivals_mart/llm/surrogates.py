@@ -52,7 +52,12 @@ _ENDINGS = {
 }
 #: In the order in which they take precedence; the last is a name without a form of address.
 NAME_KINDS = ("family", "female", "male", "name")
-MOST_ROUNDS = 60
+#: After so many draws in vain, the numbers set aside for surrogates count as used up.
+USED_UP = 16
+#: Draws before giving up, which happens only if a kind has about as many real values as there can be.
+MOST_ROUNDS = 200
+# Country codes of one, two and three digits.
+_COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
 def _kind(found: Column) -> Column:
@@ -84,6 +89,8 @@ def _units(found: Column) -> Column:
     kind, title = _kind(found), F.regexp_extract(found, rf"^({_TITLE} )", 1)
     gender = F.when(title == "", "name").when(F.rtrim(title, F.lit(". ")).isin(*MALE_TITLES), "male").otherwise("female")
     digits = F.regexp_replace(found, r"\D", "")
+    # A plus sign stays: what follows is a country code.
+    digits = F.when((kind == "phone") & found.startswith("+"), F.concat(F.lit("+"), digits)).otherwise(digits)
     value = F.when(kind.isin("phone", "card", "social"), digits).otherwise(F.lower(found))
 
     def unit(kind: Column, value: Column, raw: Column, lead: Column) -> Column:
@@ -118,7 +125,9 @@ def _with_surrogates(values: DataFrame, key: str) -> DataFrame:
     mixed = F.sha2(seed, 512)
     rows = values.withColumn("_hex", mixed).withColumn("_digits", F.translate("_hex", "abcdef", "183746"))
     size = F.length("value")
-    country = F.greatest(size - 10, F.lit(0))
+    country = F.when(F.col("value").startswith("+"), F.length(F.regexp_extract("value", _COUNTRY, 0))).otherwise(
+        F.greatest(size - 10, F.lit(0))
+    )
     body = F.concat(F.substring("_digits", F.lit(1), size - 1), F.lit("0"))
     rows = rows.withColumn("_body", F.when(F.col("kind") == "card", body))
     card = F.expr(
@@ -129,8 +138,11 @@ def _with_surrogates(values: DataFrame, key: str) -> DataFrame:
     def byte(at: int) -> Column:
         return F.conv(F.substring("_hex", at, 2), 16, 10)
 
-    # 10.0.0.0/8 is private and 240.0.0.0/4 is reserved, so no surrogate is a public address.
-    head = F.when(F.col("draw") < 4, F.lit("10")).otherwise((F.conv(F.substring("_hex", 9, 1), 16, 10).cast("int") + 240).cast("string"))
+    # 10.0.0.0/8 is private and 240.0.0.0/4 is reserved. Public addresses follow only where these are used up.
+    reserved = (F.conv(F.substring("_hex", 9, 1), 16, 10).cast("int") + 240).cast("string")
+    head = F.when(F.col("draw") < 4, F.lit("10")).when(F.col("draw") < USED_UP, reserved).otherwise(byte(9))
+    # No social security number starts with 9.
+    social = F.when(F.col("draw") < USED_UP, F.lit("9")).otherwise(F.substring("_digits", 1, 1))
     name = None
     for script, syllables in _SYLLABLES.items():
         known = F.array(*map(F.lit, syllables))
@@ -147,7 +159,7 @@ def _with_surrogates(values: DataFrame, key: str) -> DataFrame:
         F.when(F.col("kind") == "email", F.concat(F.substring(letters, 1, 10), F.lit("@"), F.substring(letters, 11, 4), F.lit(".example.com")))
         .when(F.col("kind") == "secret", F.substring(digests, F.lit(1), size))
         .when(F.col("kind") == "address", F.concat_ws(".", head, byte(1), byte(3), byte(5)))
-        .when(F.col("kind") == "social", F.concat(F.lit("9"), F.substring("_digits", 2, 8)))
+        .when(F.col("kind") == "social", F.concat(social, F.substring("_digits", 2, 8)))
         .when(F.col("kind") == "phone", F.concat(F.substring("value", F.lit(1), country), F.substring("_digits", F.lit(1), size - country)))
         .when(F.col("kind") == "card", card)
         .otherwise(name)
@@ -174,7 +186,7 @@ def build_registry(values: DataFrame, key: str) -> DataFrame:
 def _formatted() -> Column:
     """`surrogate` in the format of `raw`: its separators and its case."""
     filled = F.expr(
-        "aggregate(split(raw, ''), struct('' as text, 1 as at), (a, c) -> if(c rlike '[0-9]',"
+        "aggregate(split(raw, ''), struct('' as text, if(surrogate like '+%', 2, 1) as at), (a, c) -> if(c rlike '[0-9]',"
         " struct(concat(a.text, substring(surrogate, a.at, 1)) as text, a.at + 1 as at), struct(concat(a.text, c) as text, a.at as at))).text"
     )
     upper = (F.col("raw") == F.upper("raw")) & (F.col("raw") != F.lower("raw")) & ~F.endswith("raw", F.lit("."))
@@ -195,6 +207,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     count, mark = free_name(docs, "n_replaced"), free_name(docs, "_text_digest")
+    new, between = free_name(docs, "_new"), free_name(docs, "_between")
     text = F.col("text")
     holds = F.coalesce(F.regexp_like(text, F.lit(_MAY_HOLD)) & F.regexp_like(text, F.lit(PATTERN)), F.lit(False))
     held = docs.where(holds).withColumn(mark, F.sha2(text, 256))
@@ -209,11 +222,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     made = units.withColumn("group", group).join(registry, ["group", "value"]).select(mark, "place", "part", F.concat("lead", _formatted()).alias("text"))
     whole = made.groupBy(mark, "place").agg(F.sort_array(F.collect_list(F.struct("part", "text"))).alias("parts"))
     whole = whole.select(mark, F.struct("place", F.array_join("parts.text", "").alias("text")).alias("new"))
-    texts = whole.groupBy(mark).agg(F.sort_array(F.collect_list("new")).alias("_new"))
+    texts = whole.groupBy(mark).agg(F.sort_array(F.collect_list("new")).alias(new))
     joined = held.join(texts.withColumnRenamed(mark, f"{mark}_of"), F.col(mark) == F.col(f"{mark}_of"))
-    joined = joined.withColumn("_between", F.split(text, _pattern(text), -1))
+    joined = joined.withColumn(between, F.split(text, _pattern(text), -1))
     renewed = F.array_join(
-        F.transform("_between", lambda gap, i: F.concat(gap, F.coalesce(F.get("_new", i)["text"], F.lit("")))), ""
+        F.transform(between, lambda gap, i: F.concat(gap, F.coalesce(F.get(new, i)["text"], F.lit("")))), ""
     )
-    changed = joined.select(*((renewed if c == "text" else F.col(c)).alias(c) for c in docs.columns), F.size("_new").alias(count))
+    changed = joined.select(*((renewed if c == "text" else F.col(c)).alias(c) for c in docs.columns), F.size(new).alias(count))
     return docs.where(~holds).withColumn(count, F.lit(0)).union(changed)

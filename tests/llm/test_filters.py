@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import math
 import re
 from collections import Counter
 
@@ -102,6 +103,24 @@ def test_each_kind_of_personal_data_is_found_alone(spark):
         assert r.n_replaced == 1 and alone[r.doc_id] not in r.text
 
 
+def test_telephone_numbers_keep_their_country_code(spark):
+    numbers = ["+49 30 12 34 56", "+4930123456", "+1 (555) 123-4567", "+420 123 456 789"]  # Made up for the test.
+    docs = spark.createDataFrame([(i, f"call {n} now") for i, n in enumerate(numbers)], "doc_id long, text string")
+    new = [r.text for r in surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    for text, number, code in zip(new, numbers, ("+49", "+49", "+1", "+420"), strict=True):
+        assert text.startswith(f"call {code}") and number not in text
+        assert re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"call {number} now")
+    assert re.sub(r"\D", "", new[0]) == re.sub(r"\D", "", new[1])
+
+
+def test_surrogates_go_on_where_numbers_set_aside_are_used_up(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "USED_UP", 0)
+    numbers = spark.range(2000).select(F.lit("social").alias("kind"), F.lpad(F.col("id").cast("string"), 9, "0").alias("value"))
+    registry = surrogates.build_registry(numbers, "key")
+    assert registry.select("surrogate").distinct().count() == 2000
+    assert registry.where("surrogate NOT LIKE '9%'").count() > 1000
+
+
 def test_long_secrets_are_replaced_whole(spark):
     secrets = ["0a1b2c3d" * n for n in (16, 17, 50)]  # Made up for the test.
     docs = spark.createDataFrame([(i, f"key {s}.") for i, s in enumerate(secrets)], "doc_id long, text string")
@@ -144,6 +163,16 @@ def test_mixing_meets_the_repetition_limit_and_budgets(spark, odd_docs, no_docs)
     assert mixed.select("doc_id").distinct().count() == 4000
     early = {r.source: r["count"] for r in mixed.where("place < 0.5").groupBy("source").count().collect()}
     assert all(abs(early[s] / drawn[s] - 0.5) < 0.1 for s in drawn)
+    entropy = mixing.find_exponent(spark.createDataFrame([("a", 9000), ("b", 900), ("c", 90)], "source string, n long"), 0.9, 1e9)
+    weights = [n**entropy for n in (9000, 900, 90)]
+    shares = [w / sum(weights) for w in weights]
+    assert abs(-sum(p * math.log(p) for p in shares) / math.log(3) - 0.9) < 1e-4
+    # Texts without spaces count by their bytes.
+    han = spark.createDataFrame([(i, "文" * 400, "han") for i in range(50)] + [(i, "word " * 240, "en") for i in range(50)], docs.schema)
+    assert {r["count"] for r in mixing.mix_sources(han, None, 2.0).groupBy("source").count().collect()} == {50}
+    clashing = odd_docs.withColumns({c: F.lit("x") for c in ("_passes", "_source", "_stop", "_whole", "_new", "_between", "_own")})
+    assert mixing.mix_sources(clashing).columns[:-2] == clashing.columns
+    assert surrogates.replace_personal_data(clashing, "key").columns[:-1] == clashing.columns
     assert mixing.mix_sources(odd_docs).select("doc_id").distinct().count() == odd_docs.select("doc_id").distinct().count()
     assert mixing.mix_sources(odd_docs).columns == [*odd_docs.columns, "pass", "_place"]
     assert mixing.mix_sources(no_docs).count() == 0

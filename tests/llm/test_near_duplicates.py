@@ -51,6 +51,14 @@ def test_near_duplicates_and_their_stage_on_odd_rows(spark, odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [0, 2, 6, 7]
     assert simhash.near_duplicates(no_docs).count() == 0
+    assert stages.keep_one_of_each_group(spark, no_docs, "").count() == 0
+
+
+def test_texts_that_share_or_lack_an_id_are_judged_each_on_its_own(spark):
+    texts = ["alpha beta gamma delta epsilon zeta", "one two three four five six seven", "red green blue black white grey"]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[0]), (3, None)]
+    kept = stages.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[3], rows[6]], key=str)
 
 
 def test_fingerprints_of_edits(spark, odd_docs, no_docs):
