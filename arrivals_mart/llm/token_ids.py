@@ -37,7 +37,7 @@ def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") ->
 
 
 # Texts are encoded in runs of about this length, which bounds the memory for their words.
-RUN_CHARACTERS = 6_000_000
+RUN_CHARACTERS = 2_000_000
 
 
 
@@ -107,6 +107,8 @@ class WordReuseEncoder:
             characters += len(text)
         ids, starts = zip(*map(self._encode_run, runs), strict=True)
         before = np.cumsum([0, *map(len, ids)])
+        # The process lives on beside others that need the memory.
+        pa.default_memory_pool().release_unused()
         return np.concatenate(ids), np.concatenate([[0], *(s[1:] + b for s, b in zip(starts, before, strict=False))])
 
     def _encode_run(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
