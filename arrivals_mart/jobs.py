@@ -19,6 +19,7 @@ from arrivals_mart import schemas
 from arrivals_mart.operators import dimensions, facts, revisions
 from arrivals_mart.operators.quality import DIMENSION_FAILURE, FACT_FAILURE, TableCheck, check_tables
 from arrivals_mart.plans import (
+    clustered_fact,
     cube,
     deliveries,
     demographics,
@@ -30,9 +31,11 @@ from arrivals_mart.plans import (
     peaks,
     records,
     reports,
+    seasons,
     stay_model,
     stays,
     temperature,
+    temperature_effect,
     travel,
     warehouse,
 )
@@ -253,6 +256,11 @@ def profile_delivered_files(spark: SparkSession, root: str) -> DataFrame:
     return file_profile.profile_files(tables.read_arrivals(spark, root))
 
 
+def cluster_fact_files(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the written fact to files that filters on state, date or visa category can skip; report what they read."""
+    return clustered_fact.cluster_fact(spark, build_arrivals_fact(spark, root), _folder(spark, "clustered_fact", root))
+
+
 def arrival_rejection_report(spark: SparkSession, root: str) -> DataFrame:
     """Count raw records by the first rule that rejects them; quarantine the rejected ones."""
     path = _folder(spark, "rejected_arrivals", root)
@@ -397,6 +405,11 @@ def peak_months_per_state(spark: SparkSession, root: str) -> DataFrame:
     return peaks.peak_months_per_state(fact_of(spark, root))
 
 
+def arrival_seasons_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's seasons of steady arrivals, with its peak season."""
+    return seasons.arrival_seasons(fact_of(spark, root))
+
+
 # Temperature and population ------------------------------------------------
 
 
@@ -415,6 +428,11 @@ def temperature_vs_arrivals_by_gender(spark: SparkSession, root: str) -> DataFra
     return temperature.temperature_vs_arrivals_by_gender(fact_of(spark, root), monthly_temperature_of(spark, root))
 
 
+def temperature_effect_without_season(spark: SparkSession, root: str) -> DataFrame:
+    """What temperature itself does to arrivals and stays, apart from season and state."""
+    return temperature_effect.temperature_effect(fact_of(spark, root), monthly_temperature_of(spark, root))
+
+
 def temperature_vs_population(spark: SparkSession, root: str) -> DataFrame:
     """Each states row with the mean 2012 temperature of its code and its populations."""
     return temperature.temperature_vs_population(states_of(spark, root), temperatures_of(spark, root))

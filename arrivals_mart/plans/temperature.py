@@ -30,7 +30,7 @@ def monthly_state_temperature(temperatures: DataFrame) -> DataFrame:
     )
 
 
-def _with_temperature(rows: DataFrame, monthly_temp: DataFrame, month_col: str) -> DataFrame:
+def with_temperature(rows: DataFrame, monthly_temp: DataFrame, month_col: str) -> DataFrame:
     """Left join of per-state monthly rows to the temperature of their code and month."""
     temp = monthly_temp.select(
         F.col("state_code").alias("_t_code"), F.col("month").alias("_t_month"), "temperature"
@@ -42,7 +42,7 @@ def _with_temperature(rows: DataFrame, monthly_temp: DataFrame, month_col: str)
 def temperature_vs_arrivals(fact: DataFrame, monthly_temp: DataFrame) -> DataFrame:
     """Per state, correlation and slope of monthly arrivals (any year) on temperature."""
     per_month = fact.groupBy("state", "arrival_month").agg(F.count(F.lit(1)).alias("a"))
-    pairs = _with_temperature(per_month, monthly_temp, "arrival_month")
+    pairs = with_temperature(per_month, monthly_temp, "arrival_month")
     t, a = F.col("temperature"), F.col("a").cast("double")
     return pairs.groupBy("state").agg(
         F.count(t).alias("months"),
@@ -54,7 +54,7 @@ def temperature_vs_arrivals(fact: DataFrame, monthly_temp: DataFrame) -> DataFra
 def temperature_vs_arrivals_by_gender(fact: DataFrame, monthly_temp: DataFrame) -> DataFrame:
     """Per state and gender, correlation of monthly arrivals with temperature."""
     per_month = fact.groupBy("state", "gender", "arrival_month").agg(F.count(F.lit(1)).alias("a"))
-    pairs = _with_temperature(per_month, monthly_temp, "arrival_month")
+    pairs = with_temperature(per_month, monthly_temp, "arrival_month")
     t, a = F.col("temperature"), F.col("a").cast("double")
     return pairs.groupBy("state", "gender").agg(
         F.sum("a").alias("arrivals"),
@@ -89,7 +89,7 @@ def stay_vs_temperature(fact: DataFrame, monthly_temp: DataFrame) -> DataFrame:
         .groupBy("state", "arrival_month")
         .agg(F.count(stay).alias("completed_stays"), F.avg(stay).alias("avg_stay"))
     )
-    joined = _with_temperature(per_month, monthly_temp, "arrival_month")
+    joined = with_temperature(per_month, monthly_temp, "arrival_month")
     return joined.select("state", "arrival_month", "temperature", "completed_stays", "avg_stay")
 
 
@@ -119,7 +119,7 @@ def arrival_rate_vs_temperature(fact: DataFrame, states: DataFrame, monthly_temp
         .groupBy("state", "arrival_year", "arrival_month")
         .agg(F.count(F.lit(1)).alias("arrivals"))
     )
-    with_temp = _with_temperature(monthly, monthly_temp, "arrival_month")
+    with_temp = with_temperature(monthly, monthly_temp, "arrival_month")
     pop = state_population(states)
     joined = with_temp.join(pop, F.col("state") == F.col("_p_code"), "left")
     return joined.select(
@@ -147,7 +147,7 @@ def state_month_summary(fact: DataFrame, monthly_temp: DataFrame) -> DataFrame:
             F.count(F.when(F.col("visa_categories") == "Business", 1)).alias("_business"),
         )
     )
-    joined = _with_temperature(monthly, monthly_temp, "arrival_month")
+    joined = with_temperature(monthly, monthly_temp, "arrival_month")
     return joined.select(
         "state",
         "arrival_year",
