@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivals_mart import schemas
-from arrivals_mart.operators import dimensions, facts, revisions
+from arrivals_mart.operators import dimensions, facts, history, revisions
 from arrivals_mart.operators.quality import DIMENSION_FAILURE, FACT_FAILURE, TableCheck, check_tables
 from arrivals_mart.plans import (
     clustered_fact,
@@ -30,6 +30,7 @@ from arrivals_mart.plans import (
     monthly,
     peaks,
     records,
+    recovered_states,
     reports,
     seasons,
     stay_model,
@@ -219,6 +220,22 @@ def merge_arrival_revisions(spark: SparkSession, root: str) -> DataFrame:
     return revisions.read_records(spark, path)
 
 
+def build_record_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered version of each record: first files, then re-deliveries, added to a new history table."""
+    path = job_folder(spark, "record_history", input_name(root), uuid.uuid4().hex)
+    arrivals = tables.read_arrivals(spark, root)
+    redelivered = F.col("source_file").endswith("_r1")
+    history.add_to_history(spark, arrivals.where(~redelivered), path)
+    history.add_to_history(spark, arrivals.where(redelivered), path)
+    return history.read_history(spark, path)
+
+
+def recover_destination_states(spark: SparkSession, root: str) -> DataFrame:
+    """The state of air arrivals whose destination code is misspelled or missing."""
+    latest = revisions.latest_revisions(tables.read_arrivals(spark, root))
+    return recovered_states.recover_destination_states(latest, states_of(spark, root))
+
+
 #: The fact over the record table, without its ids.
 APPLY_MONTHLY_DELIVERIES_SQL = (
     f"WITH s AS ({fact_sql.STATES_SQL}),\n"

@@ -7,7 +7,22 @@ from __future__ import annotations
 import pytest
 
 from arrivals_mart import jobs
-from arrivals_mart.plans import cube, demographics, fact_changes, fact_sql, file_profile, mix, monthly, peaks, records, stays, temperature, travel
+from arrivals_mart.operators import history
+from arrivals_mart.plans import (
+    cube,
+    demographics,
+    fact_changes,
+    fact_sql,
+    file_profile,
+    mix,
+    monthly,
+    peaks,
+    records,
+    recovered_states,
+    stays,
+    temperature,
+    travel,
+)
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -73,6 +88,8 @@ CASES = {
     "travellers_present_by_day": travel.TRAVELLERS_PRESENT_BY_DAY_SQL,
     "repeat_visit_flows": travel.REPEAT_VISIT_FLOWS_SQL,
     "temperature_normals_by_state": temperature.TEMPERATURE_NORMALS_BY_STATE_SQL,
+    "build_record_history": history.RECORD_HISTORY_SQL,
+    "recover_destination_states": recovered_states.RECOVERED_STATES_SQL,
 }
 
 # Jobs whose rows carry a person_id without a fixed value: compare the rest.
