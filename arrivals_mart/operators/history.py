@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arrivals_mart.operators.joins import bounded_broadcast
-from arrivals_mart.operators.revisions import BLOCK_COLUMN, DEFAULT_BLOCK_SIZE, write_blocks
+from arrivals_mart.operators.revisions import BLOCK_COLUMN, BROADCAST_NUMBERS, DEFAULT_BLOCK_SIZE, write_blocks
 from arrivals_mart.schemas import RAW_ARRIVALS
+from arrivals_mart.workspace import staged
 
 VERSION_FIELDS = [
     T.StructField("version", T.IntegerType()),
@@ -38,7 +39,8 @@ def with_versions(records: DataFrame) -> DataFrame:
     """
     order = Window.partitionBy("cicid").orderBy("dtadfile", "source_file", *records.columns)
     following = F.lead(F.struct("dtadfile")).over(order)
-    return records.distinct().select(
+    # Ranges of record numbers serve the comparison, the numbering and the blocks: one shuffle of whole rows.
+    return records.repartitionByRange("cicid").distinct().select(
         *records.columns,
         F.row_number().over(order).alias("version"),
         following["dtadfile"].alias("valid_to"),
@@ -59,25 +61,32 @@ def add_to_history(spark: SparkSession, delivery: DataFrame, path: str, block_si
     without a new version writes nothing. Earlier versions of its records get a new end where one follows.
     """
     block = F.floor(F.col("cicid") / F.lit(block_size)).cast("long")
-
-    def in_blocks_of(rows: DataFrame) -> DataFrame:
-        blocks = bounded_broadcast(rows.select(block.alias(BLOCK_COLUMN)).distinct())
-        return known.join(blocks, BLOCK_COLUMN, "left_semi").select(*delivery.columns)
-
-    versions = delivery.distinct()
-    schema = T.StructType([*delivery.schema.fields, T.StructField(BLOCK_COLUMN, T.LongType())])
+    schema = T.StructType([*delivery.schema.fields, *VERSION_FIELDS, T.StructField(BLOCK_COLUMN, T.LongType())])
     try:
         known = spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    else:
-        fresh = versions.exceptAll(in_blocks_of(versions)).checkpoint()
-        if fresh.isEmpty():
-            return
-        versions = in_blocks_of(fresh).unionByName(fresh)
-    # Checkpointed, so that the write never reads the files it replaces.
-    write_blocks(with_versions(versions).withColumn(BLOCK_COLUMN, block).checkpoint(), path)
+        write_blocks(with_versions(delivery).withColumn(BLOCK_COLUMN, block), path)
+        return
+
+    def in_blocks_of(rows: DataFrame) -> DataFrame:
+        blocks = bounded_broadcast(rows.select(block.alias(BLOCK_COLUMN)).distinct())
+        return known.join(blocks, BLOCK_COLUMN, "left_semi")
+
+    def numbers_of(rows: DataFrame) -> DataFrame:
+        return bounded_broadcast(rows.select("cicid").distinct(), BROADCAST_NUMBERS)
+
+    versions = staged(delivery.distinct())
+    earlier = in_blocks_of(versions).join(numbers_of(versions), "cicid", "left_semi").select(*delivery.columns)
+    fresh = staged(versions.exceptAll(earlier))
+    if fresh.isEmpty():
+        return
+    touched, numbers = in_blocks_of(fresh), numbers_of(fresh)
+    changed = touched.join(numbers, "cicid", "left_semi").select(*delivery.columns).unionByName(fresh)
+    # Records without a new version keep their rows as they are.
+    kept = touched.join(numbers, "cicid", "left_anti")
+    write_blocks(kept.unionByName(with_versions(changed).withColumn(BLOCK_COLUMN, block)), path)
 
 
 def records_on(history: DataFrame, day: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrivals_mart import schemas
+from arrivals_mart.operators import history
 from arrivals_mart.operators import revisions
 from arrivals_mart.workspace import checkpoint_root
 
@@ -41,3 +42,11 @@ def test_an_upsert_leaves_little_beside_the_table(spark, records, tmp_out):
         revisions.upsert_records(spark, delivery, f"{tmp_out}/records")
     assert revisions.read_records(spark, f"{tmp_out}/records").where("depdate IS NOT NULL").count() == 200
     assert size(checkpoint_root(spark)) - before < 4 * size(f"{tmp_out}/records")
+
+
+def test_adding_to_the_history_leaves_little_beside_the_table(spark, records, tmp_out):
+    before = size(checkpoint_root(spark))
+    for delivery in (records, later(records), later(records)):
+        history.add_to_history(spark, delivery, f"{tmp_out}/history")
+    assert history.read_history(spark, f"{tmp_out}/history").count() == 20_200
+    assert size(checkpoint_root(spark)) - before < 4 * size(f"{tmp_out}/history")
