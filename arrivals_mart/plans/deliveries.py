@@ -24,7 +24,13 @@ from pyspark.sql import types as T
 from arrivals_mart import schemas
 from arrivals_mart.functions.columns import to_int
 from arrivals_mart.operators import revisions
-from arrivals_mart.operators.facts import arrival_rows, next_person_id, record_next_person_id, with_person_id
+from arrivals_mart.operators.facts import (
+    decode_arrivals,
+    fact_attributes,
+    next_person_id,
+    record_next_person_id,
+    with_person_id,
+)
 from arrivals_mart.plans.warehouse import REFRESHABLE_FACT_PARTITIONS
 from arrivals_mart.sources.parquet_tables import read_arrivals_fact
 from arrivals_mart.workspace import job_folder
@@ -153,7 +159,7 @@ def apply_delivery(
     periods = changed_periods(merge)
     if not periods:
         return []
-    merge.blocks.write.partitionBy(revisions.BLOCK_COLUMN).parquet(f"{staged}/records")
+    revisions.write_blocks(merge.blocks, f"{staged}/records")
     merged = spark.read.schema(merge.blocks.schema).parquet(f"{staged}/records")
     records = merged.select(*delivery.columns)
     try:
@@ -163,9 +169,14 @@ def apply_delivery(
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    rows = arrival_rows(records.where(in_periods(to_int("i94yr"), to_int("i94mon"), periods)), states)
+    in_question = records.where(in_periods(to_int("i94yr"), to_int("i94mon"), periods))
+    attributes = fact_attributes(in_question, states, dedupe=False)
+    # Ranges of period and state put equal records together as well as the rows of a folder: one shuffle for both.
+    periods_first = ["i94yr", "i94mon", "i94addr"]
+    others = [c for c in attributes.columns if c not in periods_first]
+    rows = decode_arrivals(attributes.repartitionByRange(*periods_first, *others).distinct())
     first = next_person_id(spark, store.fact)
-    numbered = with_person_id(rows.hint("rebalance", *REFRESHABLE_FACT_PARTITIONS), first)
+    numbered = with_person_id(rows, first)
     numbered.write.partitionBy("arrival_year", "arrival_month").parquet(f"{staged}/fact")
     top = spark.read.schema(schemas.ARRIVALS_FACT).parquet(f"{staged}/fact").agg(F.max("person_id")).first()[0]
     following = first if top is None else top + 1

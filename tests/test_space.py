@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from arrivals_mart import schemas
 from arrivals_mart.operators import history
 from arrivals_mart.operators import revisions
+from arrivals_mart.plans import deliveries
 from arrivals_mart.workspace import checkpoint_root
 
 
@@ -50,3 +51,10 @@ def test_adding_to_the_history_leaves_little_beside_the_table(spark, records, tm
         history.add_to_history(spark, delivery, f"{tmp_out}/history")
     assert history.read_history(spark, f"{tmp_out}/history").count() == 20_200
     assert size(checkpoint_root(spark)) - before < 4 * size(f"{tmp_out}/history")
+
+
+def test_a_delivery_leaves_little_beside_the_store(spark, records, tmp_out):
+    states = spark.createDataFrame([("Florida", "FL", 1, 1, 2, 0)], schemas.STATES)
+    before = size(checkpoint_root(spark))
+    deliveries.apply_delivery(spark, records, states, f"{tmp_out}/store")
+    assert size(checkpoint_root(spark)) - before < 5 * size(f"{tmp_out}/store")
