@@ -11,6 +11,7 @@ from arrivals_mart import schemas
 from arrivals_mart.operators import history
 from arrivals_mart.operators import revisions
 from arrivals_mart.plans import deliveries
+from arrivals_mart.sources import json_lines
 from arrivals_mart.workspace import checkpoint_root
 
 
@@ -58,3 +59,10 @@ def test_a_delivery_leaves_little_beside_the_store(spark, records, tmp_out):
     before = size(checkpoint_root(spark))
     deliveries.apply_delivery(spark, records, states, f"{tmp_out}/store")
     assert size(checkpoint_root(spark)) - before < 5 * size(f"{tmp_out}/store")
+
+
+def test_json_lines_are_compressed(spark, records, tmp_out):
+    json_lines.write_arrival_json(records, f"{tmp_out}/packed")
+    json_lines.write_arrival_json(records, f"{tmp_out}/plain", compression=None)
+    assert size(f"{tmp_out}/packed") * 3 < size(f"{tmp_out}/plain")
+    assert json_lines.read_arrival_json(spark, f"{tmp_out}/packed", records.schema).exceptAll(records).isEmpty()
