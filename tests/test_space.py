@@ -66,3 +66,11 @@ def test_json_lines_are_compressed(spark, records, tmp_out):
     json_lines.write_arrival_json(records, f"{tmp_out}/plain", compression=None)
     assert size(f"{tmp_out}/packed") * 3 < size(f"{tmp_out}/plain")
     assert json_lines.read_arrival_json(spark, f"{tmp_out}/packed", records.schema).exceptAll(records).isEmpty()
+
+
+def test_compressed_files_with_and_without_a_field_load_as_one_table(spark, records, tmp_out):
+    json_lines.write_arrival_json(records, tmp_out)
+    json_lines.write_arrival_json(later(records).drop("i94bir"), tmp_out, mode="append")
+    assert size(tmp_out) < 40 * 20_200
+    loaded = json_lines.read_arrival_json(spark, tmp_out)
+    assert (loaded.count(), loaded.where("i94bir IS NULL").count()) == (20_200, 200)
