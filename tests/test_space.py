@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from arrivals_mart import schemas
 from arrivals_mart.operators import history
 from arrivals_mart.operators import revisions
+from arrivals_mart.operators.facts import arrival_rows, write_arrivals_fact
 from arrivals_mart.plans import deliveries
+from arrivals_mart.plans import erasure
 from arrivals_mart.sources import json_lines
 from arrivals_mart.workspace import checkpoint_root
 
@@ -74,3 +76,14 @@ def test_compressed_files_with_and_without_a_field_load_as_one_table(spark, reco
     assert size(tmp_out) < 40 * 20_200
     loaded = json_lines.read_arrival_json(spark, tmp_out)
     assert (loaded.count(), loaded.where("i94bir IS NULL").count()) == (20_200, 200)
+
+
+def test_erasing_copies_no_store(spark, records, tmp_out):
+    states = spark.createDataFrame([("Florida", "FL", 1, 1, 2, 0)], schemas.STATES)
+    stores = erasure.Stores(f"{tmp_out}/raw", f"{tmp_out}/records", f"{tmp_out}/fact")
+    json_lines.write_arrival_json(records, stores.raw)
+    revisions.upsert_records(spark, records, stores.records)
+    write_arrivals_fact(arrival_rows(records, states), stores.fact)
+    before = size(checkpoint_root(spark))
+    erasure.erase_travellers(spark, records.where("admnum = 7").select("admnum"), states, stores).collect()
+    assert size(checkpoint_root(spark)) - before < size(tmp_out)
