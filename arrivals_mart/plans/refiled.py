@@ -1,8 +1,10 @@
 """Arrivals filed twice under different record numbers, with a small error in one of them.
 
 Two such records agree in every compared field but one, where a value is missing on one side or a number is
-off by one. Each record posts a key for every field, made of its other fields, and looks for the keys of its
-near neighbours. Only records that differ in such a way ever meet, however many share a flight.
+off by one. Each record has a key for every field, made of its other fields. Only records with a key in common
+ever meet, however many share a flight. The keys themselves aren't shuffled: records that differ in one field
+agree in all fields of one half, so they come together by each half in turn, and most keys are found to be of
+one record only where they are made.
 
 Members of a party look alike too. How many such pairs are chance is judged from pairs that no small error
 explains: numbers off by two show how many are off by one without an error, and pairs with both values
@@ -11,38 +13,54 @@ present show how many would lack one, given how often the field is missing. The
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrivals_mart.workspace import checkpoint_root
+from arrivals_mart.workspace import staged
 
 #: Fields whose errors are off by one.
 NUMBERS = ("arrdate", "depdate", "biryear")
-FIELDS = (*NUMBERS, "i94cit", "i94res", "i94port", "i94addr", "gender", "airline", "fltno", "visatype")
+#: The compared fields: of the flight, and of the traveller. Few records agree in all fields of either half.
+HALVES = (
+    ("arrdate", "i94port", "airline", "fltno", "visatype"),
+    ("depdate", "biryear", "i94cit", "i94res", "i94addr", "gender"),
+)
+FIELDS = (*HALVES[0], *HALVES[1])
+#: What records that differ in one field have in common.
+KEY = ["agreed", "field", "key"]
 #: Kinds of difference: a value missing on one side, or numbers one or two apart.
 MISSING, NEAR, APART = "missing", "near", "apart"
 
 
-def _key(field: str, kind: str, *value: Column) -> Column:
-    """96 bits of all fields but `field`, in whose place stands `value`, if given."""
-    parts = [F.lit(field), *value, *[F.col(f"{other}_hash") for other in FIELDS if other != field]]
-    return F.struct(
-        F.xxhash64(*parts).alias("key"), F.hash(*parts).alias("check"), F.lit(field).alias("field"), F.lit(kind).alias("kind")
-    )
+def _hash(fields: tuple[str, ...] | list[str], *first: Column) -> Column:
+    """A hash of `fields` that keeps a missing value in one field apart from one in the next."""
+    return F.xxhash64(*first, *[F.when(F.col(f).isNull(), F.lit(0)).otherwise(F.xxhash64(f)) for f in fields])
 
 
-def _keyed(rows: DataFrame, keys: list[Column], record: str) -> DataFrame:
-    """One row per record and key; a missing key has none."""
-    return rows.select(F.col("cicid").alias(record), F.inline(F.array_compact(F.array(*keys))))
+def _alike(rows: DataFrame, agreeing: tuple[str, ...], sought: tuple[str, ...]) -> DataFrame:
+    """For each field of `sought`, the records that agree with another in every field but perhaps this one."""
 
+    def entry(field: str) -> Column:
+        number = F.col(field) if field in NUMBERS else F.lit(None)
+        return F.struct(
+            F.lit(field).alias("field"),
+            _hash([other for other in sought if other != field], F.lit(field)).alias("key"),
+            F.col(field).isNotNull().alias("present"),
+            number.cast("double").alias("number"),
+        )
 
-def _chance(pairs: DataFrame, posts: DataFrame, rows: DataFrame) -> dict[tuple[str, str], float]:
+    met = rows.select("cicid", _hash(agreeing).alias("agreed"), *sought).repartition("agreed")
+    entries = met.select("cicid", "agreed", F.inline(F.array(*map(entry, sought))))
+    return entries.withColumn("_n", F.count("*").over(Window.partitionBy(*KEY))).where("_n > 1").drop("_n")
+
+
+def _chance(pairs: DataFrame, present: DataFrame, rows: DataFrame) -> dict[tuple[str, str], float]:
     """For each field and kind of difference, the chance that such a pair is one arrival.
 
     The driver gets a few numbers per field.
     """
     seen = {(r.field, r.kind): r.n for r in pairs.groupBy("field", "kind").agg(F.count("*").alias("n")).collect()}
-    groups = posts.where(F.col("kind") == MISSING).groupBy("field", "key", "check").agg(F.count("*").alias("n"))
+    groups = present.groupBy(*KEY).agg(F.count("*").alias("n"))
     alike = groups.where("n > 1").groupBy("field").agg(F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("n"))
     present_pairs = {r.field: r.n for r in alike.collect()}
     lacking = rows.agg(*[F.avg(F.col(f).isNull().cast("double")).alias(f) for f in FIELDS]).first()
@@ -66,19 +84,18 @@ def link_refiled_arrivals(records: DataFrame, least_chance: float = 0.5) -> Data
     paired: an exact comparison finds them, and they may as well be two members of a party. NaN counts as
     missing. Differences in two or more fields are no small error. Equal input gives equal pairs.
     """
-    checkpoint_root(records.sparkSession)
-    values = [F.when(~F.isnan(f), F.col(f)).alias(f) for f in NUMBERS] + [F.col(f) for f in FIELDS[len(NUMBERS) :]]
-    rows = records.select("cicid", *values)
-    # A hash per field, 0 if missing, keeps a missing value in one field apart from one in the next.
-    hashed = rows.withColumns({f"{f}_hash": F.when(F.col(f).isNull(), F.lit(0)).otherwise(F.xxhash64(f)) for f in FIELDS})
-    present = [F.when(F.col(f).isNotNull(), _key(f, MISSING)) for f in FIELDS]
-    exact = [F.when(F.col(f).isNotNull(), _key(f, NEAR, F.col(f))) for f in NUMBERS]
-    posts = _keyed(hashed, present + exact, "posted_by")
-    absent = [F.when(F.col(f).isNull(), _key(f, MISSING)) for f in FIELDS]
-    steps = [F.when(F.col(f).isNotNull(), _key(f, kind, F.col(f) + step)) for f in NUMBERS for kind, step in ((NEAR, 1), (APART, 2))]
-    looks = _keyed(hashed, absent + steps, "sought_by")
-    pairs = looks.join(posts.drop("field", "kind"), ["key", "check"]).checkpoint()
-    chance = _chance(pairs, posts, rows)
+    values = [F.when(~F.isnan(f), F.col(f)).alias(f) if f in NUMBERS else F.col(f) for f in FIELDS]
+    rows = staged(records.select("cicid", *values))
+    flight, traveller = HALVES
+    alike = staged(_alike(rows, flight, traveller).unionByName(_alike(rows, traveller, flight)))
+    present = alike.where("present")
+    posts = present.select(*KEY, "number", F.col("cicid").alias("posted_by"))
+    absent = alike.where("NOT present").select(*KEY, F.col("cicid").alias("sought_by"), F.lit(MISSING).alias("kind"))
+    steps = F.array(*[F.struct((F.col("number") + step).alias("number"), F.lit(kind).alias("kind")) for kind, step in ((NEAR, 1), (APART, 2))])
+    looks = present.where("number IS NOT NULL").select(*KEY, F.col("cicid").alias("sought_by"), F.inline(steps))
+    found = ["posted_by", "sought_by", "field", "kind"]
+    pairs = staged(posts.join(absent, KEY).select(*found).unionByName(posts.join(looks, [*KEY, "number"]).select(*found)))
+    chance = _chance(pairs, present, rows)
     probability = F.lit(0.0)
     for (field, kind), p in chance.items():
         probability = F.when((F.col("field") == field) & (F.col("kind") == kind), F.lit(p)).otherwise(probability)

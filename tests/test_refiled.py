@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from arrivals_mart import schemas
 from arrivals_mart.plans import refiled
 
@@ -49,3 +51,12 @@ def test_missing_fields_stay_apart_and_empty_records(spark):
     assert linked(spark, []) == []
     nothing = {n: None for n in BASE if n != "source_file"}
     assert linked(spark, [(1, nothing), (2, nothing)]) == []
+
+
+def test_records_without_a_near_neighbour_are_left_out_early(spark):
+    fields = {f: F.lit(1.0) if f in refiled.NUMBERS else F.lit("a") for f in refiled.FIELDS}
+    rows = spark.range(100).select(F.col("id").alias("cicid"), *[v.alias(f) for f, v in fields.items()])
+    rows = rows.withColumns({"arrdate": F.col("cicid") * 10.0, "fltno": F.col("cicid").cast("string")})
+    near = rows.where("cicid = 5").withColumns({"cicid": F.lit(-5).cast("long"), "fltno": F.lit(None).cast("string")})
+    found = refiled._alike(rows.unionByName(near), refiled.HALVES[1], refiled.HALVES[0])
+    assert sorted((r.cicid, r.field) for r in found.collect()) == [(-5, "fltno"), (5, "fltno")]
