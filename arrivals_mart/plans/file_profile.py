@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,34 +33,28 @@ def profile_files(records: DataFrame, file_column: str = "source_file") -> DataF
     A null or NaN is missing. Distinct values are counted exactly: text by every character, numbers by value
     (so -0.0 is 0.0). Numbers have min_value and max_value, text min_length and max_length in characters.
 
-    All columns are turned into rows of (file, column, value) and counted per value before the shuffle. So
-    the table is read once, a file or value with most of the rows stays small, and no task holds a column's
-    distinct values.
+    Each column is read and counted for itself, per value before the shuffle. A columnar table is still read only
+    once, a file or value with most of the rows stays small, and a task holds the distinct values of one column
+    in its part of the table, not those of all.
     """
 
-    def value(field: T.StructField) -> Column:
-        column = F.col(field.name)
-        text = whole = number = F.lit(None)
-        if isinstance(field.dataType, T.StringType):
-            text = column
-        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            number = F.when(~F.isnan(column), column + F.lit(0.0))
-        else:
-            whole = column
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            text.cast("string").alias("text"), whole.cast("bigint").alias("whole"), number.cast("double").alias("number"),
+    def counted(field: T.StructField) -> DataFrame:
+        column, nothing = F.col(field.name), F.lit(None)
+        text = isinstance(field.dataType, T.StringType)
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            column = F.when(~F.isnan(column), column + F.lit(0.0))
+        values = records.select(F.col(file_column), column.alias("value"))
+        return values.groupBy(file_column, "value").agg(F.count("*").alias("n")).select(
+            file_column, F.lit(field.name).alias("column_name"), "n", F.col("value").isNull().alias("missing"),
+            (nothing if text else F.col("value")).cast("double").alias("number"),
+            (F.char_length("value") if text else nothing).cast("int").alias("length"),
         )
 
-    fields = [f for f in records.schema.fields if f.name != file_column]
-    values = records.select(F.col(file_column), F.inline(F.array(*map(value, fields))))
-    found = values.groupBy(file_column, "column_name", "text", "whole", "number").agg(F.count("*").alias("n"))
-    number, length = F.coalesce("number", F.col("whole").cast("double")), F.char_length("text")
-    missing = F.coalesce(F.col("text"), F.col("whole").cast("string"), F.col("number").cast("string")).isNull()
+    found = reduce(DataFrame.unionByName, [counted(f) for f in records.schema.fields if f.name != file_column])
     return found.groupBy(file_column, "column_name").agg(
         F.sum("n").alias("rows"),
-        F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).cast("bigint").alias("missing"),
-        F.count(F.when(~missing, 1)).alias("distinct_values"),
-        F.min(number).alias("min_value"), F.max(number).alias("max_value"),
-        F.min(length).alias("min_length"), F.max(length).alias("max_length"),
+        F.coalesce(F.sum(F.when(F.col("missing"), F.col("n"))), F.lit(0)).cast("bigint").alias("missing"),
+        F.count(F.when(~F.col("missing"), 1)).alias("distinct_values"),
+        F.min("number").alias("min_value"), F.max("number").alias("max_value"),
+        F.min("length").alias("min_length"), F.max("length").alias("max_length"),
     )

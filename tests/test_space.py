@@ -13,6 +13,7 @@ from arrivals_mart.operators import revisions
 from arrivals_mart.operators.facts import arrival_rows, write_arrivals_fact
 from arrivals_mart.plans import deliveries
 from arrivals_mart.plans import erasure
+from arrivals_mart.plans import file_profile
 from arrivals_mart.sources import json_lines
 from arrivals_mart.workspace import checkpoint_root
 
@@ -87,3 +88,8 @@ def test_erasing_copies_no_store(spark, records, tmp_out):
     before = size(checkpoint_root(spark))
     erasure.erase_travellers(spark, records.where("admnum = 7").select("admnum"), states, stores).collect()
     assert size(checkpoint_root(spark)) - before < size(tmp_out)
+
+
+def test_a_file_profile_counts_each_column_for_itself(records, capsys):
+    file_profile.profile_files(records).explain()
+    assert "Generate" not in capsys.readouterr().out
