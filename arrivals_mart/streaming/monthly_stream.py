@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arrivals_mart.functions import to_int
-from arrivals_mart.streaming.fact_stream import new_fact_attributes
+from arrivals_mart.streaming.fact_stream import adaptive_planning, new_fact_attributes
 
 MONTHLY_SCHEMA = "state string, arrival_year int, arrival_month int, arrivals bigint"
 
@@ -43,7 +43,8 @@ def start_monthly_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         # The result is a few rows per state and month; let AQE merge the state
         # store's many small partitions before writing, instead of a file per partition.
-        batch.hint("rebalance").write.mode("overwrite").parquet(table_path)
+        with adaptive_planning(batch.sparkSession):
+            batch.hint("rebalance").write.mode("overwrite").parquet(table_path)
 
     writer = (
         monthly_counts(stream, states)

@@ -50,6 +50,18 @@ def test_streams_match_batch_across_a_restart(spark, odd, tmp_out):
     assert normalized(compacted.collect()) == normalized(streamed.collect())
 
 
+def test_a_small_batch_adds_one_file_to_each_folder(spark, odd, tmp_out):
+    states = build_states(tables.read_demographics(spark, odd))
+    incoming, fact_path, table = f"{tmp_out}/in", f"{tmp_out}/fact", f"{tmp_out}/monthly"
+    tables.read_arrivals(spark, odd).coalesce(1).write.json(incoming)
+    stream = fact_stream.arrival_file_stream(spark, incoming)
+    fact_stream.start_fact_stream(stream, states, fact_path, f"{tmp_out}/ck_fact").awaitTermination()
+    monthly_stream.start_monthly_stream(stream, states, table, f"{tmp_out}/ck_month").awaitTermination()
+    for path in (fact_path, table):
+        files = [f for f in spark.read.parquet(path).inputFiles() if f.endswith(".parquet")]
+        assert len(files) == len({os.path.dirname(f) for f in files}) > 0
+
+
 def _positions_ok(values, picked, q, tol=0.01):
     """picked sits at some 1-based position within tol*n of q*n in the sorted values."""
     values = sorted(values)
