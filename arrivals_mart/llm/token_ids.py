@@ -128,7 +128,7 @@ class WordReuseEncoder:
         even = pa.array([r if isinstance(r, str) else "" for r in rests], pa.large_string())
         cut = pc.split_pattern(even, " ")
         coded = cut.flatten().dictionary_encode()
-        pieces = [p if p[:1] in ("", "\n") else " " + p for p in coded.dictionary.to_pylist()]
+        pieces = [p if p[:1] in ("", "\n") else " " + p for p in coded.dictionary.to_numpy(zero_copy_only=False).tolist()]
         starts = cut.offsets.to_numpy()
         index = coded.indices.to_numpy().astype(np.int64)
         # Each text's own first entry is the empty piece before its first space: its first word goes there.
