@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +73,25 @@ def test_json_lines_are_compressed(spark, records, tmp_out):
     assert json_lines.read_arrival_json(spark, f"{tmp_out}/packed", records.schema).exceptAll(records).isEmpty()
 
 
+def test_json_lines_are_written_while_records_are_read(spark, records, tmp_out):
+    """A task that first sorted its records by source would hold them all in memory, or spill them."""
+
+    def watched(batches):
+        for batch in batches:
+            yield batch
+        until = time.time() + 20
+        while not (begun := glob.glob(f"{tmp_out}/in/_temporary/**/part-*", recursive=True)) and time.time() < until:
+            time.sleep(0.1)
+        yield batch.head(1).assign(gender="begun" if begun else "waiting")
+
+    given = records.withColumn("source_file", F.concat(F.lit("jan_"), F.col("cicid") % 3)).coalesce(1)
+    json_lines.write_arrival_json(given.mapInPandas(watched, records.schema), f"{tmp_out}/in")
+    written = json_lines.read_arrival_json(spark, f"{tmp_out}/in")
+    assert [r.gender for r in written.where("gender IS NOT NULL").collect()] == ["begun"]
+    assert written.count() == 20_001
+    assert len(glob.glob(f"{tmp_out}/in/*/part-*")) == 3
+
+
 def test_compressed_files_with_and_without_a_field_load_as_one_table(spark, records, tmp_out):
     json_lines.write_arrival_json(records, tmp_out)
     json_lines.write_arrival_json(later(records).drop("i94bir"), tmp_out, mode="append")
