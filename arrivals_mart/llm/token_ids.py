@@ -24,7 +24,7 @@ _PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 _LETTERS = re.compile("(?: |)[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # How byte-level vocabularies spell the bytes of letters and the space: printable ones as themselves, others from Ā on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_BYTE_LETTERS = {byte: chr(0x100 + i) for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_BYTE_LETTERS = {chr(byte): chr(0x100 + i) for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -57,12 +57,13 @@ class WordReuseEncoder:
     def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
         """The ids of distinct pieces. The split pattern keeps letters together, so those go straight to the merges."""
         letters = list(filter(_LETTERS.fullmatch, pieces))
+        # All are respelled as one text, a line each.
+        lines = "\n".join(letters).encode().decode("latin-1")
+        for byte, letter in _BYTE_LETTERS.items():
+            if byte != "\n":
+                lines = lines.replace(byte, letter)
         merge = self._tokenizer.model.tokenize
-        space = _BYTE_LETTERS[ord(" ")]
-        spelled = (
-            p.replace(" ", space) if p.isascii() else p.encode().decode("latin-1").translate(_BYTE_LETTERS) for p in letters
-        )
-        merged = ([token.id for token in merge(word)] for word in spelled)
+        merged = ([token.id for token in merge(word)] for word in lines.split("\n") if word)
         fresh = {p: struct.pack(f"<{len(ids)}I", *ids) for p, ids in zip(letters, merged, strict=True)}
         others = [p for p in pieces if p not in fresh]
         encoded = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
