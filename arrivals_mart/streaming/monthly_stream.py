@@ -2,7 +2,7 @@
 
 The stream drops combinations of the eight raw attributes seen before (no
 watermark: no month is ever closed, so late records still count), then counts
-fact rows per (state, year, month) in the state store. Each micro-batch emits
+fact rows per (state, year, month) in the state store, which is on disk. Each micro-batch emits
 the complete result, a few rows per state and month, and `foreachBatch`
 overwrites the result table with it, so a replayed batch writes the same table.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arrivals_mart.functions import to_int
-from arrivals_mart.streaming.fact_stream import adaptive_planning, new_fact_attributes
+from arrivals_mart.streaming.fact_stream import adaptive_planning, new_fact_attributes, state_on_disk
 
 MONTHLY_SCHEMA = "state string, arrival_year int, arrival_month int, arrivals bigint"
 
@@ -56,7 +56,8 @@ def start_monthly_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 def read_monthly_table(spark: SparkSession, table_path: str) -> DataFrame:

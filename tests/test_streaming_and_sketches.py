@@ -62,6 +62,41 @@ def test_a_small_batch_adds_one_file_to_each_folder(spark, odd, tmp_out):
         assert len(files) == len({os.path.dirname(f) for f in files}) > 0
 
 
+def _on_disk(query):
+    """For each stateful step of a finished stream, whether RocksDB kept its state."""
+    query.awaitTermination()
+    return [any(m.startswith("rocksdb") for m in s.customMetrics) for s in query.lastProgress.stateOperators]
+
+
+def test_streams_keep_their_state_on_disk(spark, odd, tmp_out):
+    states = build_states(tables.read_demographics(spark, odd))
+    tables.read_arrivals(spark, odd).coalesce(1).write.json(f"{tmp_out}/in")
+    stream = fact_stream.arrival_file_stream(spark, f"{tmp_out}/in")
+    assert _on_disk(fact_stream.start_fact_stream(stream, states, f"{tmp_out}/fact", f"{tmp_out}/ck_fact")) == [True]
+    monthly = monthly_stream.start_monthly_stream(stream, states, f"{tmp_out}/monthly", f"{tmp_out}/ck_month")
+    assert _on_disk(monthly) == [True, True]
+    assert spark.conf.get(fact_stream.STATE_STORE, None) is None
+
+
+def test_a_stream_begun_with_its_state_in_memory_goes_on(spark, odd, tmp_out):
+    states = build_states(tables.read_demographics(spark, odd))
+    first, second = tables.read_arrivals(spark, odd).randomSplit([0.5, 0.5], seed=1)
+
+    def run(part):
+        part.coalesce(1).write.mode("append").json(f"{tmp_out}/in")
+        stream = fact_stream.arrival_file_stream(spark, f"{tmp_out}/in")
+        return _on_disk(monthly_stream.start_monthly_stream(stream, states, f"{tmp_out}/monthly", f"{tmp_out}/ck"))
+
+    spark.conf.set(fact_stream.STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        assert run(first) == [False, False]
+    finally:
+        spark.conf.unset(fact_stream.STATE_STORE)
+    assert run(second) == [False, False]
+    table = monthly_stream.read_monthly_table(spark, f"{tmp_out}/monthly")
+    assert normalized(table.collect()) == normalized(jobs.monthly_arrivals(spark, odd).collect())
+
+
 def _positions_ok(values, picked, q, tol=0.01):
     """picked sits at some 1-based position within tol*n of q*n in the sorted values."""
     values = sorted(values)
